@@ -12,25 +12,45 @@ from pyspark.sql import functions as F
 
 from newsroute.functions.numbers import finite_number, whole_number
 
-RAW_CORPUS_SCHEMA = "id string, text string, label string"
 HEADER = ("id", "text", "label")
 
-# Delimited-text options used for both reading and writing: a pipe separator,
-# no quoting or escaping (texts are written byte for byte), and no trimming,
-# because edge spaces in text are features of the classifier.
-PIPE_OPTIONS = {
-    "sep": "|",
+# Delimited files are written as one text column per line through Spark's CSV
+# writer, which adds one header line per file; quoting, escaping and the
+# trimming of edge spaces are all off, so text goes out byte for byte.
+LINE_WRITE_OPTIONS = {
     "header": "true",
-    "quote": "\u0000",
-    "escape": "\u0000",
+    # One column per line, so the field separator never appears in a value;
+    # the line feed is chosen because writable rows never hold one.
+    "sep": "\n",
+    "quote": "",
+    "escapeQuotes": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000null\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
 
+
+def write_delimited(df: DataFrame, columns: list[str], path: str, sep: str = "|") -> None:
+    """Write ``columns`` joined by ``sep``, one line per row, header first in each file."""
+    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias(sep.join(columns))
+    df.select(line).write.mode("overwrite").options(**LINE_WRITE_OPTIONS).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = "|") -> DataFrame:
+    """Read delimited lines as string columns, splitting on every ``sep``.
+
+    Read as plain text (not CSV) so that an empty field stays an empty
+    string and spaces are kept; header lines come back as data and are
+    removed by the caller.  Fields beyond ``columns`` are ignored.
+    """
+    import re
+
+    parts = F.split(F.col("value"), re.escape(sep), -1)
+    return spark.read.text(path).select(*[F.get(parts, i).alias(c) for i, c in enumerate(columns)])
+
+
 REJECT_NULL_FIELD = "null_field"
 REJECT_DELIMITER_IN_TEXT = "delimiter_in_text"
 
@@ -60,8 +80,7 @@ def coerce_training_rows(raw: DataFrame) -> DataFrame:
 
 def read_corpus_file(spark: SparkSession, path: str) -> DataFrame:
     """Read pipe-delimited corpus files (header line first) as typed rows."""
-    raw = spark.read.schema(RAW_CORPUS_SCHEMA).options(**PIPE_OPTIONS).csv(path)
-    return coerce_training_rows(raw)
+    return coerce_training_rows(read_delimited(spark, path, list(HEADER)))
 
 
 def writable_rows(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,16 +111,8 @@ def write_corpus(corpus: DataFrame, path: str, rejects_path: str | None = None)
     (Parquet, with a reason) instead.  Returns the rejected rows.
     """
     good, bad = writable_rows(corpus)
-    (
-        good.select(
-            F.col("id").cast("string").alias("id"),
-            F.col("text"),
-            format_label(F.col("label")).alias("label"),
-        )
-        .write.mode("overwrite")
-        .options(**PIPE_OPTIONS)
-        .csv(path)
-    )
+    typed = good.select("id", "text", format_label(F.col("label")).alias("label"))
+    write_delimited(typed, list(HEADER), path)
     if rejects_path is not None:
         bad.write.mode("overwrite").parquet(rejects_path)
     return bad

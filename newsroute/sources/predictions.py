@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsroute.functions.numbers import whole_code, whole_number
-from newsroute.sources.corpus import PIPE_OPTIONS
+from newsroute.sources.corpus import read_delimited
 
 RAW_LOG_SCHEMA = "id string, text string, prediction string, label string"
 LOG_HEADER = ("id", "text", "Prediction", "Label")
@@ -47,8 +47,7 @@ def coerce_prediction_log(raw: DataFrame, keep_raw_prediction: bool = False) ->
 
 def read_log_file(spark: SparkSession, path: str) -> DataFrame:
     """Read pipe-delimited log files (first line a header) as typed rows."""
-    raw = spark.read.schema(RAW_LOG_SCHEMA).options(**PIPE_OPTIONS).csv(path)
-    return coerce_prediction_log(raw)
+    return coerce_prediction_log(read_delimited(spark, path, ["id", "text", "prediction", "label"]))
 
 
 def write_typed_log(log: DataFrame, path: str) -> None:
