@@ -24,6 +24,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _bind(value: Column, body) -> Column:
+    """Apply ``body`` to ``value`` evaluated once.
+
+    Spark inlines a column each time an expression mentions it; binding it
+    as a lambda argument keeps a regex match and a cast from running several
+    times per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def whole_number(c: Column | str) -> Column:
     """Digits with an optional sign, surrounding spaces ignored, as bigint; else null."""
     t = F.trim(_col(c))
@@ -36,13 +46,13 @@ def finite_number(c: Column | str) -> Column:
     Words, ``NaN``, ``Infinity`` and values that overflow a double give null.
     """
     t = F.trim(_col(c))
-    v = F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(F.abs(v) < F.lit(float("inf")), v)
+    parsed = F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast("double"))
+    return _bind(parsed, lambda v: F.when(F.abs(v) < F.lit(float("inf")), v))
 
 
 def whole_code(c: Column | str) -> Column:
     """A class code written as a number (``"11"`` or ``"11.0"``) as int; else null."""
-    v = finite_number(c)
-    return F.when(
-        (v == F.floor(v)) & v.between(_INT_MIN, _INT_MAX), v.cast("int")
+    return _bind(
+        finite_number(c),
+        lambda v: F.when((v == F.floor(v)) & v.between(_INT_MIN, _INT_MAX), v.cast("int")),
     )

@@ -27,16 +27,33 @@ def confusion_counts(pairs: DataFrame, label: str = "label", prediction: str = "
 
 
 def per_class(confusion: DataFrame) -> DataFrame:
-    """``code, n, p, tp`` for every code seen as a label or a prediction."""
-    truth = confusion.groupBy(F.col("label").alias("code")).agg(
-        F.sum("rows").alias("n"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0)).alias("tp")
-    )
-    predicted = confusion.groupBy(F.col("prediction").alias("code")).agg(F.sum("rows").alias("p"))
-    return truth.join(predicted, "code", "full").select(
-        "code",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce("p", F.lit(0)).cast("bigint").alias("p"),
-        F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"),
+    """``code, n, p, tp`` for every code seen as a label or a prediction.
+
+    Each confusion cell contributes once as a label and once as a
+    prediction; one aggregate over those contributions gives all three
+    counts, so the predictions are scanned once.
+    """
+    same = F.col("label") == F.col("prediction")
+    contributions = confusion.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("label").alias("code"),
+                    F.col("rows").alias("n"),
+                    F.lit(0).cast("bigint").alias("p"),
+                    F.when(same, F.col("rows")).otherwise(F.lit(0)).cast("bigint").alias("tp"),
+                ),
+                F.struct(
+                    F.col("prediction").alias("code"),
+                    F.lit(0).cast("bigint").alias("n"),
+                    F.col("rows").alias("p"),
+                    F.lit(0).cast("bigint").alias("tp"),
+                ),
+            )
+        ).alias("c")
+    ).select("c.*")
+    return contributions.groupBy("code").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("p").cast("bigint").alias("p"), F.sum("tp").cast("bigint").alias("tp")
     )
 
 
