@@ -180,8 +180,10 @@ def ingest_summary_per_page(
 
     Computed on each page's results array, so it needs no shuffle.
     """
-    pages = parse_pages(_pages(spark, folder))
     dictionary = _dictionary(spark, folder)
+    if not dictionary.can_inline():
+        return _ingest_summary_by_join(spark, folder, dictionary, start, end)
+    pages = parse_pages(_pages(spark, folder))
     codes = dictionary.name_to_code()
     items = A._indexed_results(F.col("response.results"), codes)
     ok_pages = F.coalesce((F.col("status") == "ok") & F.col("response.results").isNotNull(), F.lit(False))
@@ -200,3 +202,31 @@ def ingest_summary_per_page(
         count(lambda e: e["reason"].isNull() & e["code"].isNotNull() & ~in_range(e)).alias("out_of_range"),
         count(lambda e: e["reason"].isNull() & e["code"].isNotNull() & in_range(e)).alias("published"),
     )
+
+
+def _ingest_summary_by_join(
+    spark: SparkSession, folder: str, dictionary: SectionDictionary, start: dt.date, end: dt.date
+) -> DataFrame:
+    """The per-page summary for a dictionary too large to inline: flatten,
+    join the dictionary, and count outcomes per page (a partial aggregate)."""
+    pages = _pages(spark, folder)
+    arts = A.flatten_articles(pages)
+    side = dictionary.join_side().select(F.col("section").alias("section_name"), F.col("code"))
+    judged = arts.join(side, "section_name", "left").select(
+        "page_id",
+        A.reject_reason(F.col("section_name"), F.col("headline"), F.col("body_text"), F.col("trail_text"), F.col("published_at")).alias("reason"),
+        "code",
+        F.coalesce(A.in_date_range(F.col("published_at"), start, end), F.lit(False)).alias("inside"),
+    )
+    ok = F.col("reason").isNull()
+    per_page = judged.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_if(ok & F.col("code").isNull()).alias("unknown_section"),
+        F.count_if(ok & F.col("code").isNotNull() & ~F.col("inside")).alias("out_of_range"),
+        F.count_if(ok & F.col("code").isNotNull() & F.col("inside")).alias("published"),
+    )
+    counts = ["results", "rejected", "unknown_section", "out_of_range", "published"]
+    return pages.select("page_id").join(per_page, "page_id", "left").select(
+        "page_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in counts]
+    )

@@ -48,3 +48,17 @@ def test_random_split_is_complete_disjoint_and_near_80_20(spark, sf_dir):
     n = len(split)
     share = sum(r.side == "test" for r in split) / n
     assert abs(share - 0.2) <= 0.005 + 4 * math.sqrt(0.16 / n)
+
+
+def test_ingest_summary_without_inlining_the_dictionary(spark, sf_dir, duck, monkeypatch):
+    import newsroute.sources.dictionary as D
+
+    monkeypatch.setattr(D, "INLINE_LIMIT", 0)
+    assert_same_rows(pages.ingest_summary_per_page(spark, sf_dir), duck, reference_sql.statement("ingest_summary_per_page"))
+
+
+def test_publishing_without_inlining_the_dictionary(spark, sf_dir, duck, monkeypatch):
+    import newsroute.sources.dictionary as D
+
+    monkeypatch.setattr(D, "INLINE_LIMIT", 0)
+    assert_same_rows(pages.publish_feed_messages(spark, sf_dir), duck, reference_sql.statement("publish_feed_messages"))
