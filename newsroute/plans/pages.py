@@ -13,6 +13,7 @@ from newsroute.operators import articles as A
 from newsroute.operators.positions import dense_positions
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
 from newsroute.sources.pages import parse_pages
+from newsroute.streaming.sources import TopicSource, publish, topic_from_conf
 from newsroute.workspace import job_folder
 
 # Publication window used by publishing jobs unless told otherwise.
@@ -170,7 +171,11 @@ def publish_feed_messages(
     if messages.isEmpty():
         return spark.createDataFrame([], schema)
     messages.write.mode("overwrite").parquet(sink)
-    return spark.read.schema(schema).parquet(sink)
+    stored = spark.read.schema(schema).parquet(sink)
+    topic = topic_from_conf(spark, TopicSource(kind="parquet", path=sink))
+    if topic.kind == "kafka":
+        publish(stored, topic)
+    return stored
 
 
 def ingest_summary_per_page(

@@ -102,3 +102,25 @@ def open_table_stream(spark: SparkSession, folder: str, name: str, max_files: in
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def publish(messages: DataFrame, source: TopicSource, path: str | None = None) -> None:
+    """Send ``key, value`` rows to the topic: Kafka when ``source`` is Kafka,
+    else append them as files of the topic's file format under ``path``.
+
+    Nothing is written for an empty selection.  Spark's Kafka writer is
+    at-least-once; the file writer commits whole jobs.
+    """
+    if messages.isEmpty():
+        return
+    if source.kind == "kafka":
+        (
+            messages.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", source.brokers)
+            .option("topic", source.topic)
+            .options(**source.options)
+            .save()
+        )
+        return
+    messages.write.mode("append").format(source.kind).save(path or source.path)
