@@ -45,6 +45,7 @@ def test_clean_text_examples_and_idempotence(spark):
 
 
 def test_compose_text_keeps_spaces_and_nulls(spark):
+    # Article fields made up for the test.
     df = spark.createDataFrame(
         [("Late goal!", "City won 2-1.\nFans cheered", "<b>Drama</b>"), ("'Café' prices", "Up 3.5% | we'll see", ""), ("x", None, "z")],
         "h string, b string, t string",
@@ -62,6 +63,7 @@ def test_decode_inverts_encode(spark):
 
 
 def test_decode_rejects_and_loose_fields(spark):
+    # Malformed messages and invalid UTF-8 bytes, made up for the test.
     values = [b"5|cup final|11", b"5|cup final|11|extra", b"x|cup final|y", b"5|cup final", b"\xff", None, b" 7|a|11.0"]
     df = spark.createDataFrame([(bytearray(v) if v is not None else None,) for v in values], "v binary")
     got = [tuple(r) for r in df.select(decode_message(F.col("v")).alias("m")).select("m.*").collect()]
