@@ -2,21 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsroute.llm import exact_dedup, mixing, packing, quality_rules, sharding, simhash, token_counts
+from newsroute.llm import (
+    exact_dedup,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from newsroute.llm.tokens import tokenizer_file
 from newsroute.tables import load
 
 SHARDS = 40
 TOKEN_LIMIT = 2048
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "documents")
 
 
+def _fold(key: str, folds: int) -> Column:
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
+
+
+def _labels(spark: SparkSession, folder: str, label: str, held_out: Column) -> DataFrame:
+    """Labels to learn from: all but those of the held-out fold."""
+    return load(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text; a fifth of the labels is held out to test that."""
+    docs, held_out = _documents(spark, folder), F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    model = quality_classifier.fit_quality(docs, _labels(spark, folder, "quality", held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of each document, and whether the rules keep it."""
     measured = _documents(spark, folder).select("doc_id", quality_rules.repetition("text").alias("m"))
@@ -52,6 +82,30 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels is held out to test that."""
+    docs, held_out = _documents(spark, folder), F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    model = toxicity.fit_toxicity(docs, _labels(spark, folder, "toxic", held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts of known formats, and all spans as kind:start:end."""
+    found = _documents(spark, folder).select("doc_id", secret_scan.secrets("text").alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = joined(F.filter("found", lambda s: s.kind.isin(*secret_scan.KNOWN)))
+    return found.select(
+        "doc_id", *map(of, secret_scan.KNOWN), F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
+    )
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and the smallest id among its near duplicates."""
     groups = simhash.near_duplicates(_documents(spark, folder))

@@ -19,6 +19,11 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes of terms: digits, letters with A to Z in lower case, and all of other scripts.
+_TERM = np.zeros(256, np.uint8)
+for _code in [*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)]:
+    _TERM[_code] = _code
+_TERM[0x41:0x5B] = _TERM[0x61:0x7B]
 _POWERS = np.ones(1, np.uint64)
 
 
@@ -101,6 +106,12 @@ def words(texts: Texts) -> Runs:
     return _runs(texts, ~_WHITE[texts.data])
 
 
+def terms(texts: Texts) -> Runs:
+    """Words without ASCII punctuation or case."""
+    letters = _TERM[texts.data]
+    return _runs(Texts(letters, texts.bounds), letters > 0)
+
+
 def lines(texts: Texts) -> Runs:
     """Lines between newlines that hold at least one word."""
     found = _runs(texts, texts.data != 0x0A)
