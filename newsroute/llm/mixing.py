@@ -90,7 +90,6 @@ def schedule(sized: DataFrame) -> DataFrame:
     sent = queued.withColumnRenamed("total", "place").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
     sent = sent.withColumn("finish", (F.col("pass") * F.col("source_size") + F.col("place")) / F.col("target"))
     budget = sized.groupBy().agg(F.sum("size").alias("budget")).first().budget or 0
-    # Every source reaches its target at time 1, so later ones only round off the end.
-    time_slice = F.floor(F.least(F.col("finish"), F.lit(MAX_PASSES)) * SLICES)
+    time_slice = F.floor(F.col("finish") / (1 + F.col("finish")) * 4 * SLICES)  # finer up to time 1, where the mix ends
     timed = running_total(sent, "size", ["finish", "queue", "row"], time_slice, [])
     return timed.where(F.col("total") <= budget).drop("total", "place").orderBy("finish", "queue", "row")
