@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 instant with a zone: "Z" or an "+hh:mm" offset.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# An ISO-8601 instant with a zone ("Z" or a "+hh:mm" offset), with or without fractions of a second.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 _EPOCH = dt.date(1970, 1, 1)
 
 

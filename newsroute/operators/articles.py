@@ -19,7 +19,7 @@ from newsroute.functions.messages import encode_key, encode_message
 from newsroute.functions.text import clean_text, compose_text
 from newsroute.functions.time import day_number, parse_instant, utc_day_number, utc_midnight
 from newsroute.sources.dictionary import SectionDictionary
-from newsroute.sources.pages import parse_pages, usable
+from newsroute.sources.pages import HEAD_SCHEMA, once, parse_pages, result_of, usable
 
 # Reasons a result can not be published, in the order they are checked.
 REJECT_NO_SECTION = "no_section"
@@ -53,7 +53,8 @@ def flatten_articles(pages: DataFrame) -> DataFrame:
     Columns: page_id, fetched_at, pos, article_id, section_name, published_at,
     headline, body_text, trail_text.  Strings are returned as stored.
     """
-    exploded = results_of(pages).select("page_id", "fetched_at", F.posexplode("results").alias("pos", "r"))
+    texts = results_of(pages).select("page_id", "fetched_at", F.posexplode("results").alias("pos", "text"))
+    exploded = texts.select("page_id", "fetched_at", "pos", once(result_of(F.col("text"))).alias("r"))
     return exploded.select("page_id", "fetched_at", F.col("pos").cast("int").alias("pos"), *_article_columns(F.col("r")))
 
 
@@ -66,6 +67,14 @@ def reject_reason(section_name: Column, headline: Column, body: Column, trail: C
     )
 
 
+def article_heads(pages: DataFrame) -> DataFrame:
+    """page_id, fetched_at, pos, section_name and published_at of every result; texts are not parsed."""
+    texts = results_of(pages).select("page_id", "fetched_at", F.posexplode("results").alias("pos", "text"))
+    heads = texts.select("page_id", "fetched_at", F.col("pos").cast("int").alias("pos"), once(result_of(F.col("text"), HEAD_SCHEMA)).alias("r"))
+    published = parse_instant(F.col("r.webPublicationDate")).alias("published_at")
+    return heads.select("page_id", "fetched_at", "pos", F.col("r.sectionName").alias("section_name"), published)
+
+
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Pages that give no results at all: ``page_id, pos (null), reason``."""
     parsed = parse_pages(pages)
@@ -134,11 +143,12 @@ def newest(articles: DataFrame, k: int) -> DataFrame:
 KeepRule = Callable[[Column], Column]
 
 
-def _indexed_results(results: Column, codes: Column) -> Column:
+def indexed_results(results: Column, codes: Column) -> Column:
     """Each result as a struct with its array position, the fields used for
     publishing, its reject reason and its dictionary code."""
 
-    def one(r: Column, i: Column) -> Column:
+    def one(text: Column, i: Column) -> Column:
+        r = result_of(text)
         published = parse_instant(r["webPublicationDate"])
         section = r["sectionName"]
         headline, body, trail = r["fields"]["headline"], r["fields"]["bodyText"], r["fields"]["trailText"]
@@ -166,11 +176,11 @@ def select_and_number(pages: DataFrame, dictionary: SectionDictionary, keep: Kee
     """
     base = results_of(pages)
     if dictionary.can_inline():
-        codes = dictionary.name_to_code()
-        kept = base.select(
+        indexed = once(indexed_results(F.col("results"), dictionary.name_to_code())).alias("indexed")
+        kept = base.select("page_id", indexed).select(
             "page_id",
             F.filter(
-                _indexed_results(F.col("results"), codes),
+                F.col("indexed"),
                 lambda e: e["reason"].isNull() & e["code"].isNotNull() & F.coalesce(keep(e), F.lit(False)),
             ).alias("kept"),
         )
@@ -187,7 +197,7 @@ def select_and_number(pages: DataFrame, dictionary: SectionDictionary, keep: Kee
             F.col("e.trail_text").alias("trail_text"),
         )
     # A dictionary too large to inline: join, then number within each page.
-    exploded = base.select("page_id", F.posexplode(_indexed_results(F.col("results"), F.create_map().cast("map<string,int>"))).alias("p", "e"))
+    exploded = base.select("page_id", F.posexplode(indexed_results(F.col("results"), F.create_map().cast("map<string,int>"))).alias("p", "e"))
     flat = exploded.select("page_id", "e.*").drop("code")
     coded = encode_sections(flat, dictionary).where(F.col("reason").isNull() & F.coalesce(keep(F.struct(*[F.col(c) for c in flat.columns])), F.lit(False)))
     w = Window.partitionBy("page_id").orderBy("pos")

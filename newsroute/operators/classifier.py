@@ -13,14 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsroute.operators.features import DEFAULT_NUM_FEATURES, feature_stages
 from newsroute.sources.dictionary import SectionDictionary, read_section_codes_csv, write_section_codes
+from newsroute.workspace import path_exists
 
 DICTIONARY_FOLDER = "section_codes"
-CLASS_CODES_FOLDER = "class_codes"
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,8 @@ def save_model(
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, SectionDictionary | None]:
     """Load a saved model once, with its dictionary when one was stored."""
     model = PipelineModel.load(path)
-    try:
-        dictionary = read_section_codes_csv(spark, f"{path.rstrip('/')}/{DICTIONARY_FOLDER}")
-    except Exception:
-        dictionary = None
-    return model, dictionary
+    stored = f"{path.rstrip('/')}/{DICTIONARY_FOLDER}"
+    return model, read_section_codes_csv(spark, stored) if path_exists(spark, stored) else None
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -76,12 +74,14 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows.select("id", "text", "label")).select("id", "text", "label", "prediction")
 
 
-def class_index_codes(train: DataFrame) -> list[float]:
-    """Sorted distinct training labels.  Naive Bayes numbers classes by
-    their rank among these; there is at most one per dictionary section."""
-    return [r.label for r in train.select("label").distinct().orderBy("label").collect()]
+def fit_naive_bayes(train: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> PipelineModel:
+    """A naive Bayes model that predicts class codes, saved or not.
 
-
-def index_to_code(prediction: F.Column, codes: list[float]) -> F.Column:
-    """Map a class index back to its class code."""
-    return F.element_at(F.array(*[F.lit(float(c)) for c in codes]), prediction.cast("int") + 1)
+    Naive Bayes numbers the classes by their rank among the training labels, of
+    which there is at most one per dictionary section; a last stage turns the
+    numbers back into codes.
+    """
+    codes = [r.label for r in train.select("label").distinct().orderBy("label").collect()]
+    listed = ", ".join(f"{float(code)!r}D" for code in codes)
+    back = f"SELECT * EXCEPT (prediction), element_at(array({listed}), int(prediction) + 1) AS prediction FROM __THIS__"
+    return PipelineModel([*fit(naive_bayes_pipeline(num_features), train).stages, SQLTransformer(statement=back)])

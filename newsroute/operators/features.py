@@ -10,7 +10,6 @@ seed 42), no weighting.  The same stages run at training and scoring time.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +44,11 @@ def feature_stages(num_features: int = DEFAULT_NUM_FEATURES) -> list:
 def nonzero_buckets(features: Column) -> Column:
     """``array<struct<bucket int, count int>>`` of a hashed-count vector's
     non-empty buckets, in bucket order."""
-    dense = vector_to_array(features)
-    pairs = F.transform(dense, lambda v, i: F.struct(i.cast("int").alias("bucket"), v.cast("int").alias("count")))
-    return F.filter(pairs, lambda s: s["count"] > 0)
+    sparse = F.unwrap_udt(features)
+    return F.transform(
+        F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("count")),
+        lambda s: F.struct(s["bucket"].alias("bucket"), s["count"].cast("int").alias("count")),
+    )
 
 
 def distinct_texts(rows: DataFrame) -> DataFrame:

@@ -96,15 +96,11 @@ def with_neighbours(positioned: DataFrame, value: str, prev_name: str, next_name
         F.min_by(value, "__row").alias("__first_value"),
         F.max_by(value, "__row").alias("__last_value"),
     )
-    before = F.broadcast(edges.select((F.col("__hi") + 1).alias("__pos"), F.col("__last_value").alias("__b")))
-    after = F.broadcast(edges.select((F.col("__lo") - 1).alias("__pos"), F.col("__first_value").alias("__a")))
+    before = edges.select((F.col("__hi") + 1).alias("__pos"), F.col("__last_value").alias("__b"))
+    after = edges.select((F.col("__lo") - 1).alias("__pos"), F.col("__first_value").alias("__a"))
     joined = inner.join(before, "__pos", "left").join(after, "__pos", "left")
     return (
         joined.withColumn(prev_name, F.coalesce(F.col("__prev"), F.col("__b")))
         .withColumn(next_name, F.coalesce(F.col("__next"), F.col("__a")))
         .drop("__prev", "__next", "__b", "__a")
     )
-
-
-def row_at(positioned: DataFrame, position_col: str, at: Column) -> DataFrame:
-    return positioned.where(F.col(position_col) == at)

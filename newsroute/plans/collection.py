@@ -22,7 +22,6 @@ from newsroute.sources.dictionary import (
     validate_section_codes,
     write_section_codes,
 )
-from newsroute.sources.pages import parse_pages
 from newsroute.workspace import job_folder
 
 # Collection schedule used unless told otherwise: weekly periods from this date.
@@ -160,11 +159,7 @@ def grown_dictionary(pages: DataFrame, dictionary: SectionDictionary) -> DataFra
     name on a third of all results costs no more than any other.  Only the
     new names (a handful) are ranked in one window.
     """
-    parsed = parse_pages(pages)
-    ok = parsed.where(F.coalesce((F.col("status") == "ok") & F.col("response.results").isNotNull(), F.lit(False)))
-    results = ok.select("page_id", "fetched_at", F.posexplode("response.results").alias("pos", "r")).select(
-        "page_id", "fetched_at", "pos", F.col("r.sectionName").alias("section")
-    )
+    results = A.article_heads(pages).withColumnRenamed("section_name", "section")
     seen = (
         results.where(F.col("section").isNotNull())
         .groupBy("section")

@@ -131,8 +131,8 @@ def encode_corpus_messages(spark: SparkSession, folder: str, quarantine: str | N
         .when(~whole, F.lit(REJECT_FRACTIONAL_LABEL))
     )
     tagged = rows.withColumn("reason", reason)
-    if quarantine:
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
+    quarantine = quarantine or f"{job_folder(spark, 'encode_corpus')}/rejects"
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
     good = tagged.where(F.col("reason").isNull())
     return good.select(
         encode_key(F.col("id")).alias("key"),

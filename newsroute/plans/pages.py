@@ -12,9 +12,9 @@ from newsroute.functions.text import clean_text, compose_text
 from newsroute.operators import articles as A
 from newsroute.operators.positions import dense_positions
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
-from newsroute.sources.pages import parse_pages
+from newsroute.sources.pages import once, parse_pages, usable
 from newsroute.streaming.sources import TopicSource, publish, topic_from_conf
-from newsroute.workspace import job_folder
+from newsroute.workspace import job_folder, path_exists
 
 # Publication window used by publishing jobs unless told otherwise.
 DEFAULT_START = dt.date(2026, 2, 1)
@@ -33,6 +33,10 @@ def _articles(spark: SparkSession, folder: str) -> DataFrame:
     return A.flatten_articles(_pages(spark, folder))
 
 
+def _heads(spark: SparkSession, folder: str) -> DataFrame:
+    return A.article_heads(_pages(spark, folder))
+
+
 def parse_search_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch: did the payload parse, its status and how many results it holds."""
     return parse_pages(_pages(spark, folder)).select("page_id", "parsed", "status", "results")
@@ -49,37 +53,37 @@ def articles_between_dates(
     spark: SparkSession, folder: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
 ) -> DataFrame:
     """Results published on a UTC date within ``start``..``end``."""
-    return A.between_dates(_articles(spark, folder), start, end).select("page_id", "pos", "published_at")
+    return A.between_dates(_heads(spark, folder), start, end).select("page_id", "pos", "published_at")
 
 
 def newest_articles(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
     """The k newest results across all landed pages, before any section check."""
-    return A.newest(_articles(spark, folder), k).select("rank", "page_id", "pos", "published_at", "section_name")
+    return A.newest(_heads(spark, folder), k).select("rank", "page_id", "pos", "published_at", "section_name")
 
 
 def newest_known_articles(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
     """The k newest results, then only those of dictionary sections (so at most k)."""
-    top = A.newest(_articles(spark, folder), k)
+    top = A.newest(_heads(spark, folder), k)
     return A.encode_sections(top, _dictionary(spark, folder)).select("rank", "page_id", "pos", "code")
 
 
 def known_section_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Results whose section name is exactly a dictionary section."""
-    return A.known_sections(_articles(spark, folder), _dictionary(spark, folder)).select(
+    return A.known_sections(_heads(spark, folder), _dictionary(spark, folder)).select(
         "page_id", "pos", "section_name"
     )
 
 
 def unknown_section_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Results that section filtering drops, with the name that failed."""
-    return A.unknown_sections(_articles(spark, folder), _dictionary(spark, folder)).select(
+    return A.unknown_sections(_heads(spark, folder), _dictionary(spark, folder)).select(
         "page_id", "pos", "section_name"
     )
 
 
 def encode_section_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Known results with their dictionary code."""
-    return A.encode_sections(_articles(spark, folder), _dictionary(spark, folder)).select("page_id", "pos", "code")
+    return A.encode_sections(_heads(spark, folder), _dictionary(spark, folder)).select("page_id", "pos", "code")
 
 
 def clean_article_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +109,7 @@ def assign_article_ids(spark: SparkSession, folder: str, work: str | None = None
     The global order is computed by a distributed sort written to shared
     storage (see ``operators.positions``), not by a one-task window.
     """
-    known = A.known_sections(_articles(spark, folder), _dictionary(spark, folder)).select("page_id", "pos")
+    known = A.known_sections(_heads(spark, folder), _dictionary(spark, folder)).select("page_id", "pos")
     work = work or job_folder(spark, "article_ids")
     out = dense_positions(known, ["page_id", "pos"], work, position="id")
     return out.select("page_id", "pos", F.col("id").cast("bigint").alias("id"))
@@ -116,7 +120,7 @@ def section_counts_between_dates(
 ) -> DataFrame:
     """Known results published in the window, counted per dictionary section (zeros kept)."""
     dictionary = _dictionary(spark, folder)
-    inside = A.between_dates(_articles(spark, folder), start, end)
+    inside = A.between_dates(_heads(spark, folder), start, end)
     counts = inside.groupBy(F.col("section_name").alias("section")).agg(F.count(F.lit(1)).alias("articles"))
     return (
         dictionary.frame.join(counts, "section", "left")
@@ -154,28 +158,24 @@ def publish_feed_messages(
 ) -> DataFrame:
     """Turn landed pages into topic messages ``id|text|code`` for a date window.
 
-    Rejected results and unusable pages are written to ``quarantine``;
-    messages go to the key/value file sink ``sink`` (Parquet) and are read
-    back from it.  An empty selection publishes nothing.
+    Rejected results and unusable pages are written to ``quarantine``.  The
+    messages of each window go to a folder of their own below the file sink
+    ``sink``, so windows add up there, and a window that is complete is not
+    published again.  An empty selection publishes nothing.
     """
     pages = _pages(spark, folder)
-    dictionary = _dictionary(spark, folder)
     work = job_folder(spark, "publish")
-    sink = sink or f"{work}/messages"
+    window = f"{sink or f'{work}/messages'}/window={start:%Y%m%d}-{end:%Y%m%d}"
     quarantine = quarantine or f"{work}/quarantine"
-    A.page_rejects(pages).unionByName(A.result_rejects(A.flatten_articles(pages))).write.mode("overwrite").parquet(
-        quarantine
-    )
-    messages = publishable_messages(pages, dictionary, start, end)
+    messages = publishable_messages(pages, _dictionary(spark, folder), start, end)
     schema = messages.schema
-    if messages.isEmpty():
-        return spark.createDataFrame([], schema)
-    messages.write.mode("overwrite").parquet(sink)
-    stored = spark.read.schema(schema).parquet(sink)
-    topic = topic_from_conf(spark, TopicSource(kind="parquet", path=sink))
-    if topic.kind == "kafka":
-        publish(stored, topic)
-    return stored
+    if not path_exists(spark, f"{window}/_SUCCESS"):
+        A.page_rejects(pages).unionByName(A.result_rejects(A.flatten_articles(pages))).write.mode("overwrite").parquet(quarantine)
+        messages.write.mode("overwrite").parquet(window)
+        topic = topic_from_conf(spark, TopicSource(kind="parquet", path=window))
+        if topic.kind == "kafka":
+            publish(spark.read.schema(schema).parquet(window), topic)
+    return spark.read.schema(schema).parquet(window)
 
 
 def ingest_summary_per_page(
@@ -189,24 +189,24 @@ def ingest_summary_per_page(
     if not dictionary.can_inline():
         return _ingest_summary_by_join(spark, folder, dictionary, start, end)
     pages = parse_pages(_pages(spark, folder))
-    codes = dictionary.name_to_code()
-    items = A._indexed_results(F.col("response.results"), codes)
-    ok_pages = F.coalesce((F.col("status") == "ok") & F.col("response.results").isNotNull(), F.lit(False))
+    ok_pages = usable(pages)
 
-    def count(pred) -> F.Column:
-        return F.when(ok_pages, F.size(F.filter(items, pred))).otherwise(F.lit(0)).cast("int")
+    def outcome(e: F.Column) -> F.Column:
+        inside = F.coalesce(A.in_date_range(e["published_at"], start, end), F.lit(False))
+        return (
+            F.when(e["reason"].isNotNull(), "rejected")
+            .when(e["code"].isNull(), "unknown_section")
+            .otherwise(F.when(inside, "published").otherwise("out_of_range"))
+        )
 
-    def in_range(e: F.Column) -> F.Column:
-        return F.coalesce(A.in_date_range(e["published_at"], start, end), F.lit(False))
+    outcomes = F.transform(A.indexed_results(F.col("response.results"), dictionary.name_to_code()), outcome)
+    pages = pages.select("page_id", once(F.when(ok_pages, outcomes).otherwise(F.array().cast("array<string>"))).alias("outcomes"))
 
-    return pages.select(
-        "page_id",
-        F.when(ok_pages, F.size("response.results")).otherwise(F.lit(0)).cast("int").alias("results"),
-        count(lambda e: e["reason"].isNotNull()).alias("rejected"),
-        count(lambda e: e["reason"].isNull() & e["code"].isNull()).alias("unknown_section"),
-        count(lambda e: e["reason"].isNull() & e["code"].isNotNull() & ~in_range(e)).alias("out_of_range"),
-        count(lambda e: e["reason"].isNull() & e["code"].isNotNull() & in_range(e)).alias("published"),
-    )
+    def count(name: str) -> F.Column:
+        return F.size(F.filter("outcomes", lambda o: o == name)).alias(name)
+
+    held = F.size("outcomes").alias("results")
+    return pages.select("page_id", held, *map(count, ("rejected", "unknown_section", "out_of_range", "published")))
 
 
 def _ingest_summary_by_join(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +15,12 @@ from newsroute.operators import metrics as M
 from newsroute.operators import report as R
 from newsroute.operators.features import distinct_texts, nonzero_buckets, stop_word_remover, term_hasher, tokenizer
 from newsroute.operators.split import TEST, TRAIN, hash_bucket, split_by_hash
-from newsroute.plans.corpus import read_training_corpus, with_training_reason
+from newsroute.plans.corpus import REJECT_NULL_TEXT, read_training_corpus, with_training_reason
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
-from newsroute.workspace import job_folder
+from newsroute.workspace import job_folder, path_exists, shared_root, version_of
 
 METRIC_COLUMNS = ["accuracy", "error_rate", "weighted_f1", "weighted_recall", "weighted_precision"]
 
-# Models trained in this process, by input folder and settings: later jobs
-# score with "the model the training job saved" without training again.
-_TRAINED: dict[tuple, str] = {}
-
 
 def _dictionary(spark: SparkSession, folder: str) -> SectionDictionary:
     return load_section_codes(spark, tables.table_path(folder, tables.SECTION_CODES))
@@ -90,7 +88,6 @@ def train_section_classifier(
     try:
         train_rows, test_rows = split_sizes(split)
         model = train_and_save(spark, split, dictionary, model_path, settings, overwrite)
-        _TRAINED[(folder, settings)] = model_path
         predictions = C.score(model, split.where(F.col("side") == TEST))
         # The figures are a handful of scalars; compute them while the split
         # is still cached and hand back a one-row frame.
@@ -101,15 +98,23 @@ def train_section_classifier(
 
 
 def saved_model(
-    spark: SparkSession, folder: str, settings: C.ClassifierSettings = C.ClassifierSettings()
+    spark: SparkSession,
+    folder: str,
+    settings: C.ClassifierSettings = C.ClassifierSettings(),
+    model_path: str | None = None,
 ) -> tuple[PipelineModel, SectionDictionary | None]:
-    """The model the training job saved for ``folder``; trains it first if
-    this process has not."""
-    path = _TRAINED.get((folder, settings))
-    if path is None:
-        train_section_classifier(spark, folder, settings=settings)
-        path = _TRAINED[(folder, settings)]
-    return C.load_model(spark, path)
+    """The model saved at ``model_path``, with its dictionary.
+
+    Without a path, the model that belongs to the present corpus of ``folder``
+    is used: any process finds it in shared storage, and it is trained once.
+    """
+    if model_path is None:
+        version = version_of(spark, tables.table_path(folder, tables.TRAINING_ROWS))
+        named = "-".join(str(value) for value in astuple(settings))
+        model_path = f"{shared_root(spark)}/newsroute/models/{version}-{named}"
+        if not path_exists(spark, f"{model_path}/{C.DICTIONARY_FOLDER}/_SUCCESS"):
+            train_section_classifier(spark, folder, model_path, settings, overwrite=True)
+    return C.load_model(spark, model_path)
 
 
 def heldout_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,19 +170,16 @@ def save_and_reload_model(spark: SparkSession, folder: str, path: str | None = N
 def train_naive_bayes_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Multinomial naive Bayes on the same features and split; held-out predictions.
 
-    Spark numbers naive Bayes classes by their rank among the training
-    labels; predictions are mapped back to the class codes themselves.
+    The model is saved at ``model_path`` and predicts class codes when reloaded.
     """
     settings = C.ClassifierSettings()
     work = job_folder(spark, "naive_bayes")
     model_path = model_path or f"{work}/model"
     split, dictionary = labelled_split(spark, folder, settings)
     train = split.where(F.col("side") == TRAIN)
-    codes = C.class_index_codes(train)
-    model = C.fit(C.naive_bayes_pipeline(settings.num_features), train)
+    model = C.fit_naive_bayes(train, settings.num_features)
     C.save_model(model, model_path, dictionary)
-    scored = model.transform(split.where(F.col("side") == TEST).select("id", "text", "label"))
-    return scored.select("id", "text", "label", C.index_to_code(F.col("prediction"), codes).alias("prediction"))
+    return C.score(model, split.where(F.col("side") == TEST))
 
 
 def tune_section_classifier(
@@ -226,10 +228,17 @@ def tune_section_classifier(
     return spark.createDataFrame(rows, "num_features int, reg_param double, validation_accuracy double, chosen boolean")
 
 
-def score_corpus_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every corpus row with text using the saved model (batch)."""
-    model, _ = saved_model(spark, folder)
+def score_corpus_table(
+    spark: SparkSession, folder: str, model_path: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Score every corpus row with text using the saved model (batch).
+
+    Rows without text are written to ``quarantine`` with a reason.
+    """
+    model, _ = saved_model(spark, folder, model_path=model_path)
     rows = read_training_corpus(spark, folder)
+    rejected = rows.where(F.col("text").isNull()).withColumn("reason", F.lit(REJECT_NULL_TEXT))
+    rejected.write.mode("overwrite").parquet(quarantine or f"{job_folder(spark, 'score_corpus')}/rejects")
     return C.score(model, rows.where(F.col("text").isNotNull())).select("id", "text", "prediction", "label")
 
 

@@ -1,10 +1,10 @@
 """Landed search-result pages: one row per fetch, the response body as JSON text.
 
 Pages are parsed against a declared schema (never an inferred one, which
-would change with the data and cost a pass).  Only the fields the jobs use
-are declared; Spark prunes the parser further to the fields a query reads.
-Scalars are declared as strings so an unexpected number or object in one
-field nulls nothing else.
+would change with the data and cost a pass).  The page's own fields are read
+first and each result is kept as its JSON text, which is then parsed by itself:
+a result of an unexpected form costs no other.  Scalars are declared as strings
+for the same reason.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 
+#: What jobs on sections and publication times alone read of a result.
+HEAD_SCHEMA = T.StructType([f for f in RESULT_SCHEMA if f.name in ("sectionName", "webPublicationDate")])
+
 PAGE_SCHEMA = T.StructType(
     [
         T.StructField(
@@ -46,38 +49,35 @@ PAGE_SCHEMA = T.StructType(
                     T.StructField("pageSize", T.StringType()),
                     T.StructField("currentPage", T.StringType()),
                     T.StructField("orderBy", T.StringType()),
-                    T.StructField("results", T.ArrayType(RESULT_SCHEMA)),
+                    T.StructField("results", T.ArrayType(T.StringType())),
                 ]
             ),
         )
     ]
 )
 
-LANDED_PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("from_date", T.DateType()),
-        T.StructField("to_date", T.DateType()),
-        T.StructField("page_no", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("payload", T.StringType()),
-    ]
-)
-
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 STATUS_OK = "ok"
 
 
 def response_of(payload: Column) -> Column:
     """The parsed ``response`` object of a payload; null when the payload is
     not JSON or its top level has no ``response`` object."""
-    return F.from_json(payload, PAGE_SCHEMA, {"mode": "PERMISSIVE"}).getField("response")
+    return F.from_json(payload, PAGE_SCHEMA, JSON_OPTIONS).getField("response")
+
+
+def once(value: Column) -> Column:
+    """``value`` as a generator of one row.  Spark copies an expression into every
+    filter and projection above it, but never moves them below a generator."""
+    return F.explode(F.array(value))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``response``, ``parsed``, ``status`` and ``results`` (array length) to pages."""
-    parsed = pages.withColumn("response", response_of(F.col("payload")))
+    others = [c for c in pages.columns if c != "payload"]
+    parsed = pages.select(*others, once(response_of(F.col("payload"))).alias("response"))
     return parsed.select(
-        *[c for c in pages.columns if c != "payload"],
+        *others,
         F.col("response"),
         F.col("response").isNotNull().alias("parsed"),
         F.col("response.status").alias("status"),
@@ -85,6 +85,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def result_of(text: Column, schema: T.StructType = RESULT_SCHEMA) -> Column:
+    """One parsed search result; all fields are null if it is not an object."""
+    return F.from_json(text, schema, JSON_OPTIONS)
+
+
 def usable(parsed_pages: DataFrame) -> Column:
     """Pages whose response says ``ok`` and holds a results array."""
     return F.coalesce(
@@ -92,11 +97,6 @@ def usable(parsed_pages: DataFrame) -> Column:
     )
 
 
-def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed pages stored as Parquet with the landed-page columns."""
-    return spark.read.parquet(path)
-
-
 def read_page_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read raw page bodies saved one JSON document per file.
 

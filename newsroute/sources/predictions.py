@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from newsroute.functions.numbers import whole_code, whole_number
 from newsroute.sources.corpus import read_delimited
 
-RAW_LOG_SCHEMA = "id string, text string, prediction string, label string"
 LOG_HEADER = ("id", "text", "Prediction", "Label")
-TYPED_LOG_SCHEMA = "id bigint, text string, prediction int, label int"
+LOG_COLUMNS = ["id", "text", "prediction", "label"]
 
 
 def is_log_header() -> F.Column:
@@ -32,8 +31,10 @@ def coerce_prediction_log(raw: DataFrame, keep_raw_prediction: bool = False) ->
     """Typed log rows ``id bigint, text string, prediction int, label int``.
 
     ``None`` and anything that is not a whole number become null in the
-    numeric fields; the text field is not touched.
+    numeric fields; the text field is not touched.  A log that is typed
+    already, as the scorer writes it, gives the same rows.
     """
+    raw = raw.select(*(F.col(name).cast("string").alias(name) for name in LOG_COLUMNS))
     cols = [
         whole_number("id").alias("id"),
         F.col("text").cast("string").alias("text"),

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from newsroute import tables
 from newsroute.operators import articles as A
@@ -24,8 +25,8 @@ from newsroute.plans.pages import DEFAULT_END, DEFAULT_START, publish_feed_messa
 from newsroute.plans.training import saved_model
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
 from newsroute.sources.predictions import coerce_prediction_log
-from newsroute.streaming.sources import TopicSource, open_table_stream, open_topic, topic_from_conf
-from newsroute.workspace import job_folder
+from newsroute.streaming.sources import TopicSource, landed_table, open_table_stream, open_topic, topic_from_conf
+from newsroute.workspace import job_folder, path_exists
 
 TOPIC_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
 DECODED_COLUMNS = ["partition", "offset", "id", "text", "label", "reason"]
@@ -36,8 +37,7 @@ def _dictionary(spark: SparkSession, folder: str) -> SectionDictionary:
 
 
 def _topic(spark: SparkSession, folder: str) -> TopicSource:
-    landed = TopicSource(kind="parquet", path=folder, file_filter=f"{tables.TOPIC_RECORDS}.parquet")
-    return topic_from_conf(spark, landed)
+    return topic_from_conf(spark, landed_table(spark, folder, tables.TOPIC_RECORDS))
 
 
 def run_to_end(writer) -> list[dict]:
@@ -66,10 +66,9 @@ def per_batch_folders(target: str, transform: Callable[[DataFrame], dict[str, Da
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Everything written by ``per_batch_folders`` under ``folder``."""
     empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(empty.schema).parquet(folder).select(*empty.columns)
-    except Exception:
+    if not path_exists(spark, folder):  # no batch has run yet
         return empty
+    return spark.read.schema(empty.schema).parquet(folder).select(*empty.columns)
 
 
 def latest_complete_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -147,12 +146,18 @@ SCORED_SCHEMA = "id bigint, text string, prediction double, label double"
 REJECT_SCHEMA = "partition int, offset bigint, reason string"
 
 
-def score_records(records: DataFrame, model, target: str, checkpoint: str) -> list[dict]:
-    """Decode and score a stream of topic records.
+#: Bounds of one scoring batch, so that a backlog is worked off in parts.
+BATCH_RECORDS = 1_000_000
+BATCH_FILES = 64
+
+
+def scoring(records: DataFrame, model, target: str, checkpoint: str):
+    """A stream writer that decodes and scores topic records.
 
     Predictions are appended to ``<target>/log`` and rejected records, with
     their partition and offset, to ``<target>/rejects``.  The model is loaded
-    by the caller once, before the stream starts.
+    by the caller once, before the stream starts.  Set a trigger and start it,
+    or let ``run_to_end`` work off what there is.
     """
     messages = decoded(records)
 
@@ -163,26 +168,50 @@ def score_records(records: DataFrame, model, target: str, checkpoint: str) -> li
             "rejects": batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"),
         }
 
-    writer = messages.writeStream.foreachBatch(per_batch_folders(target, split)).option("checkpointLocation", checkpoint)
-    return run_to_end(writer)
+    return messages.writeStream.foreachBatch(per_batch_folders(target, split)).option("checkpointLocation", checkpoint)
+
+
+def score_records(records: DataFrame, model, target: str, checkpoint: str) -> list[dict]:
+    """Score the records that are there, and return the progress of the batches."""
+    return run_to_end(scoring(records, model, target, checkpoint))
+
 
+def keep_scoring(
+    spark: SparkSession, folder: str, model_path: str, target: str, every: str = "10 seconds", max_files: int = BATCH_FILES
+) -> StreamingQuery:
+    """Start to score the topic with the model at ``model_path``, until the query is stopped.
 
-def score_message_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    Restarted with the same ``target``, it goes on where it stopped.
+    """
+    model, _ = C.load_model(spark, model_path)
+    source = _topic(spark, folder)
+    bound = {"max_records": BATCH_RECORDS} if source.kind == "kafka" else {"max_files": max_files}
+    writer = scoring(open_topic(spark, source, **bound), model, target, f"{target}/checkpoint")
+    return writer.trigger(processingTime=every).start()
+
+
+def score_message_stream(
+    spark: SparkSession, folder: str, work: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Score every topic record with the saved model; return the prediction log."""
     work = work or job_folder(spark, "score_stream")
-    model, _ = saved_model(spark, folder)
-    score_records(open_topic(spark, _topic(spark, folder)), model, work, f"{work}/checkpoint")
+    model, _ = saved_model(spark, folder, model_path=model_path)
+    source = _topic(spark, folder)
+    bound = {"max_records": BATCH_RECORDS} if source.kind == "kafka" else {"max_files": BATCH_FILES}
+    score_records(open_topic(spark, source, **bound), model, work, f"{work}/checkpoint")
     return read_batches(spark, f"{work}/log", SCORED_SCHEMA).select("id", "text", "prediction", "label")
 
 
-def live_predicted_section_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def live_predicted_section_counts(
+    spark: SparkSession, folder: str, work: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Per-section prediction counts of the scored topic, kept current per micro-batch.
 
     The state is one row per section; the dictionary joins as a static
     (broadcast) side.
     """
     work = work or job_folder(spark, "live_predicted_counts")
-    model, stored = saved_model(spark, folder)
+    model, stored = saved_model(spark, folder, model_path=model_path)
     dictionary = stored or _dictionary(spark, folder)
     messages = decoded(open_topic(spark, _topic(spark, folder))).where(F.col("reason").isNull())
     named = R.name_predictions(C.score(model, messages), dictionary)
@@ -270,6 +299,7 @@ def score_feed_pages(
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
     work: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Publish messages from landed pages to a key/value file sink, then score
     that sink as a stream and append one log row per message.
@@ -278,11 +308,8 @@ def score_feed_pages(
     """
     work = work or job_folder(spark, "score_feed")
     publish_feed_messages(spark, folder, start, end, sink=f"{work}/topic", quarantine=f"{work}/quarantine")
-    model, _ = saved_model(spark, folder)
-    try:
-        published = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/topic")
-    except Exception:
-        return spark.createDataFrame([], "page_id bigint, pos int, id bigint, text string, label double, prediction double")
+    model, _ = saved_model(spark, folder, model_path=model_path)
+    published = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/topic")
     parsed = published.select("page_id", "pos", decode_message(F.col("value")).alias("m")).select(
         "page_id", "pos", "m.id", "m.text", "m.label", "m.reason"
     )

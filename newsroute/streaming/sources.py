@@ -19,9 +19,9 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 # Spark settings naming the broker, the topic and where a new reader starts.
-CONF_BROKERS = "newsroute.topic.brokers"
-CONF_TOPIC = "newsroute.topic.name"
-CONF_STARTING_OFFSETS = "newsroute.topic.startingOffsets"
+CONF_BROKERS = "spark.newsroute.topic.brokers"
+CONF_TOPIC = "spark.newsroute.topic.name"
+CONF_STARTING_OFFSETS = "spark.newsroute.topic.startingOffsets"
 DEFAULT_TOPIC = "news-articles"
 
 
@@ -57,12 +57,23 @@ def topic_from_conf(spark: SparkSession, fallback: TopicSource) -> TopicSource:
     )
 
 
-def open_topic(spark: SparkSession, source: TopicSource, max_records: int | None = None) -> DataFrame:
+def landed_table(spark: SparkSession, folder: str, name: str) -> TopicSource:
+    """Topic records kept as ``<folder>/<name>.parquet``, one file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return TopicSource(kind="parquet", path=path)
+    return TopicSource(kind="parquet", path=folder, file_filter=f"{name}.parquet")
+
+
+def open_topic(
+    spark: SparkSession, source: TopicSource, max_records: int | None = None, max_files: int | None = None
+) -> DataFrame:
     """A streaming DataFrame of topic records.
 
     ``max_records`` bounds the records per micro-batch: Kafka admits that
     many offsets; a file source admits one file per batch, so its files must
     hold at most that many records (``land_topic`` writes them that way).
+    ``max_files`` admits more files to each batch.
     """
     if source.kind == "kafka":
         reader = (
@@ -78,8 +89,8 @@ def open_topic(spark: SparkSession, source: TopicSource, max_records: int | None
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(source.kind).options(**source.options)
     if source.file_filter:
         reader = reader.option("pathGlobFilter", source.file_filter)
-    if max_records:
-        reader = reader.option("maxFilesPerTrigger", "1")
+    if max_records or max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files or 1))
     return reader.load(source.path)
 
 

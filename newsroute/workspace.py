@@ -9,6 +9,7 @@ one machine would be lost with it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -43,6 +44,20 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/newsroute/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, asked of the file system that holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """Names the present content of a file or folder by its files' names, sizes and times."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(found)
+    listed = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return hashlib.sha256("\n".join([path, *listed]).encode()).hexdigest()[:16]
+
+
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
