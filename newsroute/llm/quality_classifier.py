@@ -34,6 +34,7 @@ _KINDS = np.full(256, 7, np.int64)  # marks and symbols
 for _kind, _codes in enumerate([range(0x61, 0x7B), range(0x41, 0x5B), range(0x30, 0x3A), b" \t", b"\r\n", b".,;:'\"()-", range(0x80, 0x100)]):
     _KINDS[list(_codes)] = _kind
 KINDS = 8
+WIDTH = KINDS**2 + len(SHARES) + 4
 
 
 def describe(texts: Texts) -> np.ndarray:
@@ -51,8 +52,7 @@ def describe(texts: Texts) -> np.ndarray:
 
 
 def _described(texts: pa.Array) -> np.ndarray:
-    width = KINDS**2 + len(SHARES) + 4
-    return np.concatenate([np.zeros((0, width), np.float32), *map(describe, slices(texts))])
+    return np.concatenate([np.zeros((0, WIDTH), np.float32), *map(describe, slices(texts))])
 
 
 @F.arrow_udf(ArrayType(FloatType()))
@@ -135,9 +135,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), sampled.alias("sampled"))
     chosen = chosen.join(F.broadcast(trusted), "id", "left").where("good OR sampled")
     found = chosen.select("good", features("text").alias("features")).toArrow()
-    rows = found.column("features").combine_chunks().flatten().to_numpy().reshape(found.num_rows, -1)
+    rows = found.column("features").combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
     good = found.column("good").fill_null(False).to_numpy()
-    return fit(rows[good], rows[~good] if len(rows) else rows)
+    return fit(rows[good], rows[~good])
 
 
 def quality_score(model: QualityModel) -> Column:

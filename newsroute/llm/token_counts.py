@@ -25,6 +25,8 @@ from newsroute.llm.tokens import CACHED
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
+#: White space that all supported tokenizers know as such.
+WHITE = " \t\n\r\v\f"
 #: Tokens after a cut that both chunks must agree on.
 AGREEING = 4
 
@@ -34,7 +36,7 @@ Encode = Callable[[str], tuple[np.ndarray, np.ndarray]]
 def _cut(text: str, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], least: int) -> int | None:
     """A place where both encodings may be spliced; each is (token starts, ids)."""
     for at in np.intersect1d(left[0], right[0]):
-        if at <= least or not text[at - 1].isspace():
+        if at <= least or text[at - 1] not in WHITE:
             continue
         i, j = np.searchsorted(left[0], at), np.searchsorted(right[0], at)
         ours, theirs = left[1][i : i + AGREEING], right[1][j : j + AGREEING]
@@ -76,10 +78,10 @@ class Counter(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED:
             self.clear()
-        found = self[word] = len(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        found = self[word] = len(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         return found
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +91,7 @@ class Counter(dict):
     def count(self, text: str) -> int:
         if len(text) > CHUNK_CHARS:
             return count_in_chunks(text, self.encode)
-        return sum(map(self.__getitem__, text.split()))
+        return sum(map(self.__getitem__, text.encode().split()))  # at ASCII white space only
 
 
 @lru_cache(maxsize=1)
