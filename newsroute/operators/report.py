@@ -84,3 +84,18 @@ def neighbours(positioned: DataFrame) -> DataFrame:
         F.when(F.col("position") == F.col("size") - 1, F.col("text")).otherwise(F.col("__n")).alias("next_text"),
         F.col("size").cast("bigint").alias("size"),
     )
+
+
+def section_quality(confusion: DataFrame, dictionary: SectionDictionary) -> DataFrame:
+    """Support, predictions, hits, precision and recall of every section (zeros kept)."""
+    by_label = confusion.groupBy(F.col("label").alias("code")).agg(F.sum("rows").alias("support"))
+    by_prediction = confusion.groupBy(F.col("prediction").alias("code")).agg(
+        F.sum("rows").alias("predicted"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows"))).alias("correct")
+    )
+    joined = dictionary.frame.join(by_label, "code", "left").join(by_prediction, "code", "left")
+    counts = joined.select("code", "section", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("support", "predicted", "correct")))
+    return counts.select(
+        "*",
+        F.try_divide("correct", "predicted").alias("precision"),
+        F.try_divide("correct", "support").alias("recall"),
+    )

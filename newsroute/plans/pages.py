@@ -178,6 +178,28 @@ def publish_feed_messages(
     return spark.read.schema(schema).parquet(window)
 
 
+def publish_periods_to_topic(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date = dt.date(2025, 12, 1),
+    step_days: int = 30,
+    iterations: int = 5,
+    work: str | None = None,
+) -> DataFrame:
+    """Publish consecutive periods to one topic, a run per period; return what the topic holds.
+
+    A period that was published before is left as it is.
+    """
+    work = work or job_folder(spark, "publish_periods")
+    for period in range(iterations):
+        first = start + dt.timedelta(days=period * step_days)
+        last = first + dt.timedelta(days=step_days - 1)
+        messages = publish_feed_messages(spark, folder, first, last, f"{work}/topic", f"{work}/quarantine/period={period}")
+    held = spark.read.schema(messages.schema.add("window", "string")).parquet(f"{work}/topic")
+    days = F.datediff(F.to_date(F.substring("window", 1, 8), "yyyyMMdd"), F.lit(start))
+    return held.select((days / step_days).cast("int").alias("period"), "page_id", "pos", "id", "code", "key", "value")
+
+
 def ingest_summary_per_page(
     spark: SparkSession, folder: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
 ) -> DataFrame:

@@ -97,24 +97,27 @@ def train_section_classifier(
         split.unpersist()
 
 
+def model_of_corpus(spark: SparkSession, folder: str, settings: C.ClassifierSettings = C.ClassifierSettings()) -> str:
+    """Where the model for the present corpus of ``folder`` is saved.
+
+    Any process finds it there in shared storage; it is trained once.
+    """
+    version = version_of(spark, tables.table_path(folder, tables.TRAINING_ROWS))
+    named = "-".join(str(value) for value in astuple(settings))
+    path = f"{shared_root(spark)}/newsroute/models/{version}-{named}"
+    if not path_exists(spark, f"{path}/{C.DICTIONARY_FOLDER}/_SUCCESS"):
+        train_section_classifier(spark, folder, path, settings, overwrite=True)
+    return path
+
+
 def saved_model(
     spark: SparkSession,
     folder: str,
     settings: C.ClassifierSettings = C.ClassifierSettings(),
     model_path: str | None = None,
 ) -> tuple[PipelineModel, SectionDictionary | None]:
-    """The model saved at ``model_path``, with its dictionary.
-
-    Without a path, the model that belongs to the present corpus of ``folder``
-    is used: any process finds it in shared storage, and it is trained once.
-    """
-    if model_path is None:
-        version = version_of(spark, tables.table_path(folder, tables.TRAINING_ROWS))
-        named = "-".join(str(value) for value in astuple(settings))
-        model_path = f"{shared_root(spark)}/newsroute/models/{version}-{named}"
-        if not path_exists(spark, f"{model_path}/{C.DICTIONARY_FOLDER}/_SUCCESS"):
-            train_section_classifier(spark, folder, model_path, settings, overwrite=True)
-    return C.load_model(spark, model_path)
+    """The model saved at ``model_path``, or else that of the corpus, with its dictionary."""
+    return C.load_model(spark, model_path or model_of_corpus(spark, folder, settings))
 
 
 def heldout_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from newsroute.operators import metrics as M
 from newsroute.operators import report as R
 from newsroute.plans.messages import decoded
 from newsroute.plans.pages import DEFAULT_END, DEFAULT_START, publish_feed_messages, publishable_messages
-from newsroute.plans.training import saved_model
+from newsroute.plans.training import model_of_corpus, saved_model
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
 from newsroute.sources.predictions import coerce_prediction_log
 from newsroute.streaming.sources import TopicSource, landed_table, open_table_stream, open_topic, topic_from_conf
@@ -202,6 +202,21 @@ def score_message_stream(
     return read_batches(spark, f"{work}/log", SCORED_SCHEMA).select("id", "text", "prediction", "label")
 
 
+def report_scored_topic(
+    spark: SparkSession, folder: str, model_path: str | None = None, work: str | None = None, every: str = "0 seconds"
+) -> DataFrame:
+    """Score what the topic holds with a saved model, then report quality per section from the log."""
+    work = work or job_folder(spark, "report_scored_topic")
+    query = keep_scoring(spark, folder, model_path or model_of_corpus(spark, folder), work, every)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    log = coerce_prediction_log(read_batches(spark, f"{work}/log", SCORED_SCHEMA))
+    counts = log.groupBy("label", "prediction").agg(F.count("*").alias("rows"))
+    return R.section_quality(counts, _dictionary(spark, folder))
+
+
 def live_predicted_section_counts(
     spark: SparkSession, folder: str, work: str | None = None, model_path: str | None = None
 ) -> DataFrame:
