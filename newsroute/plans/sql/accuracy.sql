@@ -1,41 +1,2 @@
-WITH raw AS (
-  SELECT * FROM prediction_log
-  WHERE NOT (coalesce(id = 'id', false) AND coalesce(text = 'text', false)
-             AND coalesce(prediction = 'Prediction', false) AND coalesce(label = 'Label', false))
-), nums AS (
-  SELECT
-    CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS id,
-    text,
-    CASE WHEN regexp_full_match(trim(prediction), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(trim(prediction) AS DOUBLE) END AS p,
-    CASE WHEN regexp_full_match(trim(label), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(trim(label) AS DOUBLE) END AS l,
-    prediction AS raw_prediction
-  FROM raw
-), log AS (
-  SELECT id, text,
-    CASE WHEN isfinite(p) AND p = floor(p) AND p BETWEEN -2147483648 AND 2147483647 THEN CAST(p AS INTEGER) END AS prediction,
-    CASE WHEN isfinite(l) AND l = floor(l) AND l BETWEEN -2147483648 AND 2147483647 THEN CAST(l AS INTEGER) END AS label,
-    raw_prediction
-  FROM nums
-), named AS (
-  SELECT log.id, log.text, c.section FROM log JOIN section_codes c ON log.prediction = c.code
-), pairs AS (
-  SELECT label, prediction FROM log WHERE label IS NOT NULL AND prediction IS NOT NULL
-), confusion AS (
-  SELECT label, prediction, CAST(count(*) AS BIGINT) AS rows FROM pairs GROUP BY label, prediction
-), classes AS (
-  SELECT coalesce(t.code, q.code) AS code, coalesce(t.n, 0) AS n, coalesce(q.p, 0) AS p, coalesce(t.tp, 0) AS tp
-  FROM (SELECT label AS code, sum(rows) AS n, sum(CASE WHEN label = prediction THEN rows ELSE 0 END) AS tp
-        FROM confusion GROUP BY label) t
-  FULL OUTER JOIN (SELECT prediction AS code, sum(rows) AS p FROM confusion GROUP BY prediction) q ON t.code = q.code
-), summary AS (
-  SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS pairs,
-    CASE WHEN sum(n) > 0 THEN sum(tp) / sum(n) END AS accuracy,
-    CASE WHEN sum(n) > 0 THEN 1 - sum(tp) / sum(n) END AS error_rate,
-    CASE WHEN sum(n) > 0 THEN sum(CASE WHEN n > 0 THEN tp END) / sum(n) END AS weighted_recall,
-    CASE WHEN sum(n) > 0 THEN sum(CASE WHEN n > 0 THEN n * (CASE WHEN p > 0 THEN tp / p ELSE 0 END) END) / sum(n) END AS weighted_precision,
-    CASE WHEN sum(n) > 0 THEN sum(CASE WHEN n > 0 THEN 2.0 * tp * n / (n + p) END) / sum(n) END AS weighted_f1
-  FROM classes
-)
+{prediction_log}
 SELECT pairs, accuracy FROM summary
