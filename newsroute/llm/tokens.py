@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED = 1_000_000
+CACHED = 400_000
 #: How byte-level BPE vocabularies of this family split a text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
