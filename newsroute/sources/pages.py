@@ -60,10 +60,14 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 STATUS_OK = "ok"
 
 
-def response_of(payload: Column) -> Column:
-    """The parsed ``response`` object of a payload; null when the payload is
-    not JSON or its top level has no ``response`` object."""
-    return F.from_json(payload, PAGE_SCHEMA, JSON_OPTIONS).getField("response")
+#: The parser stops at the end of a first object.  A payload is therefore parsed as a
+#: field of a larger object, whose last field is only reached if nothing else follows.
+ENVELOPE_SCHEMA = T.StructType([T.StructField("page", PAGE_SCHEMA), T.StructField("end", T.StringType())])
+
+
+def enveloped(payload: Column) -> Column:
+    """The parsed page and an ``end`` that is null unless the payload is one JSON value."""
+    return F.from_json(F.concat(F.lit('{"page":'), payload, F.lit(',"end":"."}')), ENVELOPE_SCHEMA, JSON_OPTIONS)
 
 
 def once(value: Column) -> Column:
@@ -75,7 +79,8 @@ def once(value: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``response``, ``parsed``, ``status`` and ``results`` (array length) to pages."""
     others = [c for c in pages.columns if c != "payload"]
-    parsed = pages.select(*others, once(response_of(F.col("payload"))).alias("response"))
+    parsed = pages.select(*others, once(enveloped(F.col("payload"))).alias("whole"))
+    parsed = parsed.select(*others, F.when(F.col("whole.end").isNotNull(), F.col("whole.page.response")).alias("response"))
     return parsed.select(
         *others,
         F.col("response"),
@@ -97,19 +102,27 @@ def usable(parsed_pages: DataFrame) -> Column:
     )
 
 
-def read_page_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_page_files(spark: SparkSession, path: str, streaming: bool = False, max_files: int = 10_000) -> DataFrame:
     """Read raw page bodies saved one JSON document per file.
 
-    Each file becomes one landed page row whose ``payload`` is the file's
-    text; ``page_id`` is a stable hash of the file path.
+    Each file becomes one landed page row whose ``payload`` is the file's text.
+    ``page_id`` and ``fetched_at`` (microseconds since 1970) are taken from a path
+    like ``page_id=7/fetched_at=1767600000000000/body.json``; without them they are a
+    stable hash of the path and the time the file was written.  A stream takes at most
+    ``max_files`` files at a time.
     """
-    reader = spark.readStream if streaming else spark.read
-    raw = reader.format("text").option("wholetext", "true").load(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", str(max_files)) if streaming else spark.read
+    raw = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(path)
+    file = F.col("_metadata.file_path")
+
+    def named(name: str) -> Column:
+        return F.regexp_extract(file, rf"/{name}=(-?\d+)/", 1).try_cast("bigint")
+
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
+        F.coalesce(named("page_id"), F.xxhash64(file)).alias("page_id"),
         F.lit(None).cast("date").alias("from_date"),
         F.lit(None).cast("date").alias("to_date"),
         F.lit(None).cast("int").alias("page_no"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.coalesce(F.timestamp_micros(named("fetched_at")), F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("value").alias("payload"),
     )

@@ -38,6 +38,7 @@ RESULTS = [
 def feed(spark, tmp_path):
     payload = json.dumps({"response": {"status": "ok", "results": RESULTS}})
     rows = [(1, dt.datetime(2026, 3, 1), payload), (2, dt.datetime(2026, 3, 1), "{'response': {'status': 'ok', 'results': []}}")]
+    rows.append((3, dt.datetime(2026, 3, 1), payload + " and more"))
     spark.createDataFrame(rows, "page_id bigint, fetched_at timestamp, payload string").write.parquet(f"{tmp_path}/search_pages.parquet")
     spark.createDataFrame(CODES, "section string, code int").write.parquet(f"{tmp_path}/section_codes.parquet")
     return str(tmp_path)
@@ -57,7 +58,7 @@ def test_page_gives_its_messages(spark, feed):
 
 def test_odd_results_cost_only_themselves(spark, feed):
     rejected = {(row.page_id, row.pos, row.reason) for row in pages.rejected_page_results(spark, feed).collect()}
-    assert rejected == {(1, 1, "no_section"), (1, 6, "missing_field"), (2, None, "unparsable")}
+    assert rejected == {(1, 1, "no_section"), (1, 6, "missing_field"), (2, None, "unparsable"), (3, None, "unparsable")}
     assert pages.ingest_summary_per_page(spark, feed).where("page_id = 1").first()[1:] == (7, 2, 2, 0, 3)
 
 
