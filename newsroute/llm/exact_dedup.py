@@ -8,7 +8,8 @@ join is never shuffled, so a small delivery costs little against a large index.
 Texts are equal when they agree after lower-casing A to Z; null counts as the
 empty text.  Of equal new texts the largest id stays (null is smallest); of rows
 that repeat an id and a text, one stays.  A text that the index has already
-stays as it was first indexed, and all its new copies go.
+stays as it was first indexed, and all its new copies go.  However many copies a
+text has, no task gets more than about ``HOT_ROWS`` of them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from newsroute.llm.storage import stored
 from newsroute.workspace import job_folder
 
 DIGEST = "__digest"
+#: Copies of one text that are joined to their group in one task.
+HOT_ROWS = 1_000_000
 
 
 def text_digest(text: str) -> Column:
@@ -64,15 +67,20 @@ class DigestIndex:
         return delivery
 
 
-def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text", hot: int = HOT_ROWS) -> DataFrame:
     """One row per document: id, keep_id, group_size (in this delivery), kept, text_sha256."""
     rows = docs.select(F.col(key).alias("id"), text_digest(text).alias("digest"), F.monotonically_increasing_id().alias("row"))
     rows = stored(rows, "text-digests")
     groups = rows.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("top"), F.count("*").alias("group_size"))
+    groups = stored(groups.withColumn("more_parts", F.floor(F.col("group_size") / hot)), "text-groups")
     delivery = index.add(groups.select("digest", F.col("top.id").alias("kept_id")))
     known = groups.join(index.entries().hint("merge"), "digest")
+    known = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("more_parts")))).drop("more_parts")
+    # At most one text for every ``hot`` rows.
+    split = F.broadcast(groups.where("more_parts > 0").select("digest", "more_parts"))
+    part = F.pmod("row", F.coalesce("more_parts", F.lit(0)) + 1)
     stays = (F.col("delivery") == delivery) & (F.col("row") == F.col("top.row"))
-    return rows.join(known, "digest").select(
+    return rows.join(split, "digest", "left").withColumn("part", part).join(known, ["digest", "part"]).select(
         F.col("id").alias(key),
         F.col("kept_id").alias("keep_id"),
         "group_size",

@@ -21,11 +21,12 @@ def normal(text: str | None) -> str:
     return (text or "").translate(LOWER)
 
 
-def test_exact_copies_keep_the_largest_id(spark, docs):
+@pytest.mark.parametrize("hot", [exact_dedup.HOT_ROWS, 2])
+def test_exact_copies_keep_the_largest_id(spark, docs, hot):
     groups = defaultdict(list)
     for row in docs.collect():
         groups[normal(row.text)].append(-1 if row.doc_id is None else row.doc_id)
-    found = exact_dedup.find_copies(docs, exact_dedup.DigestIndex(spark)).collect()
+    found = exact_dedup.find_copies(docs, exact_dedup.DigestIndex(spark), hot=hot).collect()
     assert len(found) == docs.count() and sum(row.kept for row in found) == len(groups)
     largest = {max(ids): len(ids) for ids in groups.values()}
     assert {row.keep_id: row.group_size for row in found} == largest
