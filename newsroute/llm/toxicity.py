@@ -3,7 +3,7 @@
 Words count by continuation: after how many different words they occur, so that a
 passage copied many times counts about once.  Each model trusts what its class has
 seen often and fills up the rest from backoff counts that both share: the number of
-labelled texts that hold a word.
+texts that hold a word, taken over all documents, labelled or not.
 Both keep the same share for that, so a word that neither has seen well enough
 favours neither.  A text is scored by the passage whose log-likelihood per word
 favours the toxic model most: a few insults make a long text toxic.
@@ -42,10 +42,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Each word before sets one of 64 bits, so marks merge across batches.
     """
     for batch in batches:
-        first, label = 0, batch.column("label").to_numpy()
+        first, label = 0, batch.column("label").fill_null(-1).to_numpy()
         for part in slices(batch.column("text")):
             found = terms(part)
-            toxic, text = label[first + found.text] == 1, found.text
+            own, text = label[first + found.text], found.text
             first += len(part.bounds) - 1
             if not len(text):
                 continue
@@ -53,12 +53,13 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before[found.bounds[:-1][found.bounds[:-1] < len(text)]] = 0
             mark = np.uint64(1) << (before >> np.uint64(58))
             order = np.lexsort((text, found.hashes))
-            word, text, toxic, mark = found.hashes[order], text[order], toxic[order], mark[order]
+            word, text, mark = found.hashes[order], text[order], mark[order]
+            toxic, ordinary = own[order] == 1, own[order] == 0
             new_word = np.append(True, word[1:] != word[:-1])
             new_text = new_word | np.append(True, text[1:] != text[:-1])
             starts = np.flatnonzero(new_word)
-            sums = [np.add.reduceat(x, starts, dtype=np.int64) for x in (toxic, ~toxic, new_text)]
-            marks = [np.bitwise_or.reduceat(mark * x, starts).view(np.int64) for x in (toxic, ~toxic)]
+            sums = [np.add.reduceat(x, starts, dtype=np.int64) for x in (toxic, ordinary, new_text)]
+            marks = [np.bitwise_or.reduceat(mark * x, starts).view(np.int64) for x in (toxic, ordinary)]
             arrays = [pa.array(x) for x in (word[starts].view(np.int64), *sums, *marks)]
             yield pa.RecordBatch.from_arrays(arrays, names=["word", *COUNTS])
 
@@ -74,7 +75,7 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``docs`` has columns id and text, and ``labelled`` is a bounded table of id and label.
     """
-    marked = docs.join(F.broadcast(labelled), "id").select("text", "label")
+    marked = docs.join(F.broadcast(labelled), "id", "left").select("text", "label")
     counts = marked.mapInArrow(_counted, ", ".join(f"{name} bigint" for name in ("word", *COUNTS)))
     merged = [(F.bit_or if name.startswith("after") else F.sum)(name).alias(name) for name in COUNTS]
     counts = counts.groupBy("word").agg(*merged)
