@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from newsroute.llm.examples import examples
-from newsroute.llm.words import slices, terms
+from newsroute.llm.words import mixed, slices, terms
 
 PASSAGE_WORDS = 4
 #: Standard errors of a count that a model does not trust.
@@ -33,41 +33,33 @@ MAX_EXAMPLES = 50_000
 MAX_WORDS = 500_000
 
 
-COUNTS = ("toxic", "ordinary", "texts", "after_toxic", "after_ordinary")
-
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts that hold each word."""
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            found = terms(part)
+            _, once = np.unique(found.hashes ^ mixed(found.text.astype(np.uint64) + np.uint64(1)), return_index=True)
+            word, texts = np.unique(found.hashes[once], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(texts)], names=["word", "texts"])
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word by class, texts that hold it, and marks of the words before it.
 
-    Each word before sets one of 64 bits, so marks merge across batches.
-    """
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the word before it (0 at the start of a text) and its text's label."""
     for batch in batches:
-        first, label = 0, batch.column("label").fill_null(-1).to_numpy()
+        first, label = 0, batch.column("label").to_numpy()
         for part in slices(batch.column("text")):
             found = terms(part)
-            own, text = label[first + found.text], found.text
+            own = label[first + found.text]
             first += len(part.bounds) - 1
-            if not len(text):
+            if not len(own):
                 continue
             before = np.append(np.uint64(0), found.hashes[:-1])
-            before[found.bounds[:-1][found.bounds[:-1] < len(text)]] = 0
-            mark = np.uint64(1) << (before >> np.uint64(58))
-            order = np.lexsort((text, found.hashes))
-            word, text, mark = found.hashes[order], text[order], mark[order]
-            toxic, ordinary = own[order] == 1, own[order] == 0
-            new_word = np.append(True, word[1:] != word[:-1])
-            new_text = new_word | np.append(True, text[1:] != text[:-1])
-            starts = np.flatnonzero(new_word)
-            sums = [np.add.reduceat(x, starts, dtype=np.int64) for x in (toxic, ordinary, new_text)]
-            marks = [np.bitwise_or.reduceat(mark * x, starts).view(np.int64) for x in (toxic, ordinary)]
-            arrays = [pa.array(x) for x in (word[starts].view(np.int64), *sums, *marks)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["word", *COUNTS])
-
-
-def _continuations(name: str) -> Column:
-    """Different words before a word, estimated from its marks; its occurrences where all are set."""
-    marks = F.bit_count(f"after_{name}")
-    return F.when(marks == 64, F.col(name)).otherwise(F.least(F.col(name), F.round(-64 * F.ln(1 - marks / 64))))
+            before[found.bounds[:-1][found.bounds[:-1] < len(own)]] = 0
+            columns = [before.view(np.int64), found.hashes.view(np.int64), own.astype(np.int32)]
+            order = np.lexsort(columns)
+            columns = [column[order] for column in columns]
+            new = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(column[new]) for column in columns], names=["before", "word", "label"])
 
 
 def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -75,11 +67,13 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``docs`` has columns id and text, and ``labelled`` is a bounded table of id and label.
     """
-    marked = docs.join(F.broadcast(labelled), "id", "left").select("text", "label")
-    counts = marked.mapInArrow(_counted, ", ".join(f"{name} bigint" for name in ("word", *COUNTS)))
-    merged = [(F.bit_or if name.startswith("after") else F.sum)(name).alias(name) for name in COUNTS]
-    counts = counts.groupBy("word").agg(*merged)
-    counts = counts.select("word", "texts", *(_continuations(name).alias(name) for name in ("toxic", "ordinary"))).cache()
+    learnt = docs.join(F.broadcast(labelled), "id").select("text", "label")
+    pairs = learnt.mapInArrow(_sequences, "before bigint, word bigint, label int").distinct()
+    texts = docs.select("text").mapInArrow(_text_counts, "word bigint, texts bigint")
+    flags = [(F.col("label") == label).cast("long").alias(name) for name, label in (("toxic", 1), ("ordinary", 0))]
+    counts = texts.select("word", "texts", F.lit(0).alias("toxic"), F.lit(0).alias("ordinary"))
+    counts = counts.union(pairs.select("word", F.lit(0), *flags))
+    counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "ordinary"))).cache()
 
     def trusted(name: str) -> Column:
         return F.greatest(F.col(name) - DISCOUNT * F.sqrt(name), F.lit(0.0))
