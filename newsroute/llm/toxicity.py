@@ -28,10 +28,8 @@ from newsroute.llm.words import mixed, slices, terms
 PASSAGE_WORDS = 4
 #: Standard errors of a count that a model does not trust.
 DISCOUNT = 1.5
-#: Labelled documents of each class to learn from, and words that the model keeps.
+#: Labelled documents of each class to learn from.
 MAX_EXAMPLES = 50_000
-MAX_WORDS = 500_000
-
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of texts that hold each word."""
@@ -88,7 +86,7 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         return scale * trusted(name) + backoff * F.col("texts") / (total.texts or 1)
 
     ratio = F.ln(likelihood("toxic") / likelihood("ordinary"))
-    return counts.select("word", ratio.alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("count")).where("ratio != 0")
+    return counts.select("word", ratio.alias("ratio")).where("ratio != 0")
 
 
 class ToxicityModel:
@@ -148,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     aside = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(5)) == 0
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     ratios = log_ratios(docs, labelled.where(~aside))
-    found = ratios.orderBy(F.desc(F.abs("ratio") * F.sqrt("count")), "word").limit(MAX_WORDS).toArrow()
+    found = ratios.toArrow()
     model = ToxicityModel(found.column("word").to_numpy(), found.column("ratio").to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     held = docs.join(F.broadcast(labelled.where(aside)), "id")
