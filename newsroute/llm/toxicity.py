@@ -5,7 +5,9 @@ passage copied many times counts about once.  Each model trusts what its class h
 seen often and fills up the rest from backoff counts that both share: the number of
 texts that hold a word, taken over all documents, labelled or not.
 Both keep the same share for that, so a word that neither has seen well enough
-favours neither.  A text is scored by the passage whose log-likelihood per word
+favours neither.  Pairs of words count likewise, after how many different words they
+occur, and what a model does not trust of them backs off to the single words; so an
+expression can be toxic whose words are not.  A text is scored by the passage whose log-likelihood per word
 favours the toxic model most: a few insults make a long text toxic.
 
 Words are taken without ASCII punctuation or case.  Null and empty texts have no
@@ -23,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from newsroute.llm.examples import examples
-from newsroute.llm.words import mixed, slices, terms
+from newsroute.llm.words import Runs, mixed, slices, terms
 
 PASSAGE_WORDS = 4
-#: Standard errors of a count that a model does not trust.
+#: Standard errors of a count that a model does not trust, for words and for pairs.
 DISCOUNT = 1.5
+PAIR_DISCOUNT = 3.0
 #: Labelled documents of each class to learn from.
 MAX_EXAMPLES = 50_000
-
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of texts that hold each word."""
     for batch in batches:
@@ -41,8 +43,20 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(texts)], names=["word", "texts"])
 
 
+def _before(found: Runs, values: np.ndarray) -> np.ndarray:
+    """The value of the word before each word, 0 for the first of a text."""
+    shifted = np.append(np.uint64(0), values)[:-1]
+    shifted[found.bounds[:-1][found.bounds[:-1] < len(values)]] = 0
+    return shifted
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of word pairs; word 0 stands for whatever follows the word before."""
+    return mixed(mixed(before + np.uint64(1)) + word)
+
+
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the word before it (0 at the start of a text) and its text's label."""
+    """Each word with the two words before it (0 before the start of a text) and its text's label."""
     for batch in batches:
         first, label = 0, batch.column("label").to_numpy()
         for part in slices(batch.column("text")):
@@ -51,61 +65,98 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(part.bounds) - 1
             if not len(own):
                 continue
-            before = np.append(np.uint64(0), found.hashes[:-1])
-            before[found.bounds[:-1][found.bounds[:-1] < len(own)]] = 0
-            columns = [before.view(np.int64), found.hashes.view(np.int64), own.astype(np.int32)]
+            before = _before(found, found.hashes)
+            columns = [x.view(np.int64) for x in (_before(found, before), before, found.hashes)] + [own.astype(np.int32)]
             order = np.lexsort(columns)
             columns = [column[order] for column in columns]
             new = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array(column[new]) for column in columns], names=["before", "word", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(column[new]) for column in columns], names=["earlier", "before", "word", "label"])
+
+
+def _trusted(name: str, discount: float) -> Column:
+    return F.greatest(F.col(name) - discount * F.sqrt(name), F.lit(0.0))
 
 
 def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows of word and ratio: the log of how much likelier it is in toxic text.
+    """Rows of before, word and ratio, whose sum says how much likelier a word is in toxic text.
 
+    Each word adds up to three logs: its own (before is null), that of the word before
+    it (word is 0), which tells how far the models back off there, and that of the pair.
     ``docs`` has columns id and text, and ``labelled`` is a bounded table of id and label.
     """
+    classes = {"toxic": 1, "ordinary": 0}
     learnt = docs.join(F.broadcast(labelled), "id").select("text", "label")
-    pairs = learnt.mapInArrow(_sequences, "before bigint, word bigint, label int").distinct()
-    texts = docs.select("text").mapInArrow(_text_counts, "word bigint, texts bigint")
-    flags = [(F.col("label") == label).cast("long").alias(name) for name, label in (("toxic", 1), ("ordinary", 0))]
-    counts = texts.select("word", "texts", F.lit(0).alias("toxic"), F.lit(0).alias("ordinary"))
-    counts = counts.union(pairs.select("word", F.lit(0), *flags))
-    counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "ordinary"))).cache()
+    # Dealt out by pair, so that both steps below need no other exchange.
+    rows = learnt.mapInArrow(_sequences, "earlier bigint, before bigint, word bigint, label int").repartition("before", "word")
+    pairs = rows.distinct().groupBy("before", "word").agg(*(F.count_if(F.col("label") == label).alias(name) for name, label in classes.items())).cache()
 
-    def trusted(name: str) -> Column:
-        return F.greatest(F.col(name) - DISCOUNT * F.sqrt(name), F.lit(0.0))
-
-    sums = [F.sum(x).alias(x) for x in ("toxic", "ordinary", "texts")]
-    total = counts.agg(*sums, F.sum(trusted("toxic")).alias("own_toxic"), F.sum(trusted("ordinary")).alias("own_ordinary")).first()
-    own = {name: (total[f"own_{name}"] or 0) / (total[name] or 1) for name in ("toxic", "ordinary")}
+    texts = docs.select("text").mapInArrow(_text_counts, "word bigint, texts bigint")
+    counts = texts.select("word", "texts", *(F.lit(0).alias(name) for name in classes))
+    counts = counts.union(pairs.select("word", F.lit(0), *((F.col(name) > 0).cast("long") for name in classes)))
+    counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("texts", *classes))).cache()
+    sums = [F.sum(x).alias(x) for x in ("texts", *classes)]
+    total = counts.agg(*sums, *(F.sum(_trusted(name, DISCOUNT)).alias(f"own_{name}") for name in classes)).first()
+    own = {name: (total[f"own_{name}"] or 0) / (total[name] or 1) for name in classes}
     backoff = max(1 - share for share in own.values())
 
     def likelihood(name: str) -> Column:
         scale = (1 - backoff) / own[name] / total[name] if own[name] else 0.0
-        return scale * trusted(name) + backoff * F.col("texts") / (total.texts or 1)
+        return scale * _trusted(name, DISCOUNT) + backoff * F.col("texts") / (total.texts or 1)
 
-    ratio = F.ln(likelihood("toxic") / likelihood("ordinary"))
-    return counts.select("word", ratio.alias("ratio")).where("ratio != 0")
+    words = counts.select("word", *(likelihood(name).alias(f"word_{name}") for name in classes))
+    word_ratio = F.ln(F.col("word_toxic") / F.col("word_ordinary"))
 
+    trusted = {name: _trusted(name, PAIR_DISCOUNT) for name in classes}
+    after = pairs.groupBy("before").agg(
+        *(F.greatest(F.sum(name), F.lit(1)).alias(f"after_{name}") for name in classes),
+        *(F.sum(trusted[name]).alias(f"kept_{name}") for name in classes),
+    )
+    rest = {name: 1 - F.col(f"kept_{name}") / F.col(f"after_{name}") for name in classes}
+    after = after.where("kept_toxic + kept_ordinary > 0")
+    rest_ratio = F.ln(rest["toxic"] / rest["ordinary"])
+    telling = pairs.where(trusted["toxic"] + trusted["ordinary"] > 0).join(after, "before")
+    telling = words.join(F.broadcast(telling), "word")
+    paired = {name: trusted[name] / F.col(f"after_{name}") + rest[name] * F.col(f"word_{name}") for name in classes}
+    pair_ratio = F.ln(paired["toxic"] / paired["ordinary"]) - rest_ratio - word_ratio
+
+    found = words.select(F.lit(None).cast("long").alias("before"), "word", word_ratio.alias("ratio"))
+    found = found.union(after.select("before", F.lit(0), rest_ratio)).union(telling.select("before", "word", pair_ratio))
+    return found.where("ratio != 0")
 
-class ToxicityModel:
-    """Log ratios of the telling words, and the scale that turns a passage's into a score."""
 
-    def __init__(self, word: np.ndarray, ratio: np.ndarray):
-        order = np.argsort(word)
-        self.words = np.append(word[order], np.int64(2**63 - 1))
-        self.ratios = np.append(ratio[order], 0.0)
+class ToxicityModel:
+    """Log ratios of the telling words and pairs, and the scale that turns a passage's into a score."""
+
+    def __init__(self, ratios: pa.Table):
+        """``ratios`` has the rows of ``log_ratios``."""
+        alone = ratios.column("before").is_null().to_numpy()
+        before, word = (ratios.column(name).fill_null(0).to_numpy().view(np.uint64) for name in ("before", "word"))
+        ratio = ratios.column("ratio").to_numpy()
+        self.words = self._table(word[alone], ratio[alone])
+        self.pairs = self._table(_pair_keys(before, word)[~alone], ratio[~alone])
         self.slope, self.offset = 1.0, 0.0
 
+    @staticmethod
+    def _table(keys: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(keys)
+        return np.append(keys[order], np.uint64(2**64 - 1)), np.append(ratios[order], 0.0)
+
+    @staticmethod
+    def _ratios(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(table[0], keys)
+        return np.where(table[0][at] == keys, table[1][at], 0.0)
+
     def contrast(self, texts: pa.Array) -> np.ndarray:
         """The highest log ratio per word of any passage of each text."""
         out = []
         for part in slices(texts):
             found = terms(part)
-            word, bounds = found.hashes.view(np.int64), found.bounds
-            at = np.searchsorted(self.words, word)
-            total = np.concatenate([[0.0], np.cumsum(np.where(self.words[at] == word, self.ratios[at], 0.0))])
+            word, bounds = found.hashes, found.bounds
+            before = _before(found, word)
+            ratios = self._ratios(self.words, word)
+            for follower in (np.zeros_like(word), word):
+                ratios += self._ratios(self.pairs, _pair_keys(before, follower))
+            total = np.concatenate([[0.0], np.cumsum(ratios)])
             ends = np.minimum(np.arange(len(word)) + PASSAGE_WORDS, bounds[1:][found.text])
             passages = (total[ends] - total[:-1]) / PASSAGE_WORDS
             best, filled = np.zeros(len(bounds) - 1), np.flatnonzero(np.diff(bounds))
@@ -146,8 +197,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     aside = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(5)) == 0
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     ratios = log_ratios(docs, labelled.where(~aside))
-    found = ratios.toArrow()
-    model = ToxicityModel(found.column("word").to_numpy(), found.column("ratio").to_numpy())
+    model = ToxicityModel(ratios.toArrow())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     held = docs.join(F.broadcast(labelled.where(aside)), "id")
     held = held.select("label", scorer(ToxicityModel.contrast, shared)("text").alias("contrast")).toArrow()
