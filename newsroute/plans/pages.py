@@ -14,7 +14,7 @@ from newsroute.operators.positions import dense_positions
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
 from newsroute.sources.pages import once, parse_pages, usable
 from newsroute.streaming.sources import TopicSource, publish, topic_from_conf
-from newsroute.workspace import job_folder, path_exists
+from newsroute.workspace import job_folder, leave_mark, path_exists
 
 # Publication window used by publishing jobs unless told otherwise.
 DEFAULT_START = dt.date(2026, 2, 1)
@@ -161,7 +161,9 @@ def publish_feed_messages(
     Rejected results and unusable pages are written to ``quarantine``.  The
     messages of each window go to a folder of their own below the file sink
     ``sink``, so windows add up there, and a window that is complete is not
-    published again.  An empty selection publishes nothing.
+    published again.  With Kafka it is complete once the topic has taken all of
+    it; until then, each run sends the stored messages again.  An empty selection
+    publishes nothing.
     """
     pages = _pages(spark, folder)
     work = job_folder(spark, "publish")
@@ -172,9 +174,10 @@ def publish_feed_messages(
     if not path_exists(spark, f"{window}/_SUCCESS"):
         A.page_rejects(pages).unionByName(A.result_rejects(A.flatten_articles(pages))).write.mode("overwrite").parquet(quarantine)
         messages.write.mode("overwrite").parquet(window)
-        topic = topic_from_conf(spark, TopicSource(kind="parquet", path=window))
-        if topic.kind == "kafka":
-            publish(spark.read.schema(schema).parquet(window), topic)
+    topic = topic_from_conf(spark, TopicSource(kind="parquet", path=window))
+    if topic.kind == "kafka" and not path_exists(spark, f"{window}/_PUBLISHED"):
+        publish(spark.read.schema(schema).parquet(window), topic)
+        leave_mark(spark, f"{window}/_PUBLISHED")
     return spark.read.schema(schema).parquet(window)
 
 

@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Makes an empty file at ``path``."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """Names the present content of a file or folder by its files' names, sizes and times."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

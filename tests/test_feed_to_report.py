@@ -72,6 +72,27 @@ def test_windows_add_up_in_one_sink(spark, feed, tmp_path):
     assert sorted((row.period, row.pos, row.id) for row in held.collect()) == [(0, 0, 0), (0, 5, 1), (2, 3, 0)]
 
 
+def test_messages_that_the_topic_did_not_take_are_sent_again(spark, feed, tmp_path, monkeypatch):
+    sent, broken = [], [True]
+
+    def publish(messages, topic):
+        if broken.pop():
+            raise ConnectionError("the topic is away")
+        sent.append(values(messages))
+
+    monkeypatch.setattr(pages, "publish", publish)
+    spark.conf.set("spark.newsroute.topic.brokers", "none:0")
+    try:
+        with pytest.raises(ConnectionError):
+            pages.publish_feed_messages(spark, feed, sink=str(tmp_path / "topic"))
+        broken.append(False)
+        for _ in range(2):
+            held = values(pages.publish_feed_messages(spark, feed, sink=str(tmp_path / "topic")))
+    finally:
+        spark.conf.unset("spark.newsroute.topic.brokers")
+    assert sent == [held] and len(held) == 3
+
+
 def test_one_parse_per_page_and_no_texts_for_dates(spark, feed):
     plan = pages.articles_between_dates(spark, feed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 2 and "bodyText" not in plan
