@@ -3,7 +3,8 @@
 Keys of known formats are found by pattern.  Beyond those, whatever stands where a
 credential is named (``pwd: ...``) is split into words, dates, repeats, keyboard
 walks and single characters so that the fewest guesses would find it.  Values that
-still take many guesses are reported as passwords; placeholders are not.
+still take many guesses are reported as passwords; placeholders are not, and neither
+is prose (``the password is required``): the words that most texts hold are guessed first.
 
 Spans are places in code points with an exclusive end.  Null and empty texts have
 none.  A text is scanned whole, and rows that repeat give equal results.
@@ -12,10 +13,13 @@ none.  A text is scanned whole, and rows that repeat give equal results.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from math import log2
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -49,14 +53,28 @@ summer winter spring autumn monday friday january april june july august october
 michael jennifer jordan charlie daniel thomas robert andrew jessica ashley nicole
 computer internet server database office company private public access system service account config
 """.split()
+#: Words taken from the texts themselves: how many at most, and the fewest texts that hold each.
+MAX_WORDS = 100_000
+MIN_TEXTS = 3
+WORD = re.compile(r"""(?<![^\s"'(])[^\W\d_]{3,24}(?![^\s"').,:;!?])""")
 WALKS = ["qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "qazwsxedcrfvtgbyhnujm"]
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,16}?)\1+", re.S)
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 LOOKALIKES = str.maketrans("@4301!5$7", "aaeoiisst")
 
-_RANKS = {word: rank for rank, word in enumerate(COMMON, 1)}
-_LENGTHS = sorted({len(word) for word in COMMON})
+
+def ranked(words: Iterable[str] = ()) -> dict[str, int]:
+    """Ranks of the words that passwords are built from and of ``words``, likeliest first."""
+    ranks = {word: rank for rank, word in enumerate(COMMON, 1)}
+    for rank, word in enumerate(words, 1):
+        ranks[word] = min(rank, ranks.get(word, rank))
+    return ranks
+
+
+_RANKS = ranked()
+_LONGEST = max(24, *map(len, COMMON))
+_SHORTEST = min(3, *map(len, COMMON))
 _NEXT = {a + b for walk in WALKS for a, b in [*zip(walk, walk[1:]), *zip(walk[1:], walk)]}
 
 
@@ -66,7 +84,7 @@ def _character_bits(character: str) -> float:
     return log2(26) if character.isalpha() and character.isascii() else log2(33) if character.isascii() else log2(1000)
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """Binary logarithm of the guesses that find a value by its cheapest segmentation."""
     plain = value.translate(LOWER)
     letters = plain.translate(LOOKALIKES)
@@ -79,8 +97,8 @@ def guess_bits(value: str) -> float:
     least = [0.0] + [float("inf")] * size
     for start in range(size):
         parts = [(start + 1, single[start])]
-        for end in range(start + _LENGTHS[0], min(start + _LENGTHS[-1], size) + 1):
-            if rank := _RANKS.get(letters[start:end]):
+        for end in range(start + _SHORTEST, min(start + _LONGEST, size) + 1):
+            if rank := ranks.get(letters[start:end]):
                 swapped, capitals = letters[start:end] != plain[start:end], value[start:end] != plain[start:end]
                 parts.append((end, log2(rank) + 1 + 2 * swapped + capitals))
         if found := DATE.match(value, start):
@@ -95,7 +113,7 @@ def guess_bits(value: str) -> float:
     return least[-1]
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, ranks: dict[str, int] = _RANKS) -> list[tuple[str, int, int]]:
     """Spans of kind, start and end, by start and then by kind."""
     lowered, found = text.lower(), []
     named = any(name in lowered for name in NAMES)
@@ -107,7 +125,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         for match in CONTEXT.finditer(text):
             start, end = match.span(match.lastindex)
             known = any(a < end and start < b for a, b in taken)
-            if not known and guess_bits(text[start:end]) >= MIN_BITS:
+            if not known and guess_bits(text[start:end], ranks) >= MIN_BITS:
                 found.append((PASSWORD, start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -115,13 +133,45 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 SPAN = StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType())
 
 
-@F.arrow_udf(ArrayType(SPAN))
-def secrets(texts: pa.Array) -> pa.Array:
-    """The secrets of each text as an array of spans."""
-    found = [find_secrets(text.as_py() or "") for text in texts]
-    spans = [dict(zip(("kind", "start", "end"), span)) for row in found for span in row]
-    offsets = [0]
-    for row in found:
-        offsets.append(offsets[-1] + len(row))
-    kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(spans, kind))
+def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts that hold each word."""
+    for batch in batches:
+        held = Counter()
+        for text in batch.column(0):
+            text = text.as_py() or ""
+            lowered = text.lower()
+            if any(name in lowered for name in NAMES):
+                lowered = CONTEXT.sub(" ", text).lower()
+            held.update(set(WORD.findall(lowered)))
+        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["word", "texts"])
+
+
+def common_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The words that most texts hold, likeliest first.
+
+    What stands where a credential is named does not count, so that no password
+    becomes a word by being copied.
+    """
+    held = docs.select(text).mapInArrow(_held_words, "word string, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
+    found = held.where(F.col("texts") >= MIN_TEXTS).orderBy(F.desc("texts"), "word").limit(MAX_WORDS)
+    return found.toArrow().column("word").to_pylist()
+
+
+def secrets(words: Iterable[str] = ()) -> Column:
+    """A function of a text column: the secrets of each text as an array of spans.
+
+    ``words`` are easy to guess, likeliest first.
+    """
+    ranks = SparkSession.active().sparkContext.broadcast(ranked(words))
+
+    @F.arrow_udf(ArrayType(SPAN))
+    def column(texts: pa.Array) -> pa.Array:
+        found = [find_secrets(text.as_py() or "", ranks.value) for text in texts]
+        spans = [dict(zip(("kind", "start", "end"), span)) for row in found for span in row]
+        offsets = [0]
+        for row in found:
+            offsets.append(offsets[-1] + len(row))
+        kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(spans, kind))
+
+    return column
