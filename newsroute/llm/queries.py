@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsroute.llm import (
+    centroids,
     exact_dedup,
     mixing,
     packing,
@@ -21,6 +22,7 @@ from newsroute.llm.tokens import tokenizer_file
 from newsroute.tables import load
 
 SHARDS = 40
+COMPONENTS = 64
 TOKEN_LIMIT = 2048
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
@@ -121,3 +123,14 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return sized.join(taken, "row", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of each usable embedding, with its cluster's figures."""
+    found = centroids.cluster(load(spark, folder, "embeddings"), "vec_id", "embedding", COMPONENTS)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    inertia = F.sum("inertia").over(Window.partitionBy())  # over one row for each cluster
+    clusters = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), inertia.alias("inertia"), digest.alias("centroid_sha256"))
+    return found.members.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
