@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsroute.llm import (
     centroids,
+    collocations,
     exact_dedup,
     mixing,
     packing,
@@ -23,6 +24,7 @@ from newsroute.tables import load
 
 SHARDS = 40
 COMPONENTS = 64
+TOP_PHRASES = 2000
 TOKEN_LIMIT = 2048
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
@@ -134,3 +136,9 @@ def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.members.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    found = collocations.top_collocations(_documents(spark, folder), TOP_PHRASES)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -24,6 +24,13 @@ _TERM = np.zeros(256, np.uint8)
 for _code in [*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)]:
     _TERM[_code] = _code
 _TERM[0x41:0x5B] = _TERM[0x61:0x7B]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 32
+#: Bytes that end a phrase, and with blanks and tabs those that end its words.
+_STOP = np.zeros(256, bool)
+_STOP[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_PHRASE_WORD = ~_STOP
+_PHRASE_WORD[[0x20, 0x09]] = False
 _POWERS = np.ones(1, np.uint64)
 
 
@@ -112,6 +119,19 @@ def terms(texts: Texts) -> Runs:
     return _runs(Texts(letters, texts.bounds), letters > 0)
 
 
+def phrase_words(texts: Texts) -> tuple[Runs, np.ndarray, np.ndarray]:
+    """Words with A to Z in lower case, their lengths in bytes, and the number of the phrase that holds each.
+
+    Punctuation and line ends close a phrase, as does the end of a text.
+    """
+    inside = _PHRASE_WORD[texts.data]
+    found = _runs(Texts(_LOWER[texts.data], texts.bounds), inside)
+    before = np.append(0, np.cumsum(inside))
+    sizes = np.diff(before[np.append(found.starts, len(inside))])
+    phrases = np.cumsum(_STOP[texts.data])[found.starts] + found.text
+    return found, sizes, phrases
+
+
 def lines(texts: Texts) -> Runs:
     """Lines between newlines that hold at least one word."""
     found = _runs(texts, texts.data != 0x0A)
