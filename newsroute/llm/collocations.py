@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsroute.llm.double_array import DEAD, ROOT, DoubleArray
+from newsroute.llm.key_table import holds, key_table
 from newsroute.llm.storage import stored
 from newsroute.llm.words import BASE, mixed, phrase_words, slices
 
@@ -32,44 +33,51 @@ MIN_COUNT = 30
 COVERED = 80
 SCORE_SCALE = 2_000_000
 #: Words that a task takes at a time.
-CHUNK_WORDS = 2_000_000
-#: Bits of the table of frequent keys, 16 MB; more keys make it less strict, not larger.
-TABLE_BITS = 1 << 27
+CHUNK_WORDS = 1_500_000
 #: Phrases in one trie.
 TRIE_PHRASES = 1_000_000
+#: Counts that a task sends in one row.
+BLOCK = 64
 PLACES = [f"w{n}" for n in range(1, MAX_WORDS + 1)]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Whole texts with some millions of words: word keys, numbers of their phrases, languages, places and sizes, bytes."""
-    held, size, begun = [], 0, 0
+def _chunks(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterator[list[np.ndarray]]:
+    """Keys of over a million words in whole texts, the numbers of the phrases that hold them, and their homes.
+
+    With ``spelled`` also their languages, the places and sizes of their bytes, and all bytes.
+    """
+    held, size, begun, letters = [], 0, 0, 0
     for batch in batches:
-        languages, first = batch.column("language").to_numpy(), 0
+        languages, homes, first = batch.column("language").to_numpy(), batch.column("home").to_numpy(), 0
         for part in slices(batch.column("text")):
             found, sizes, phrases = phrase_words(part)
-            language = languages[first + found.text]
+            language, home = languages[first + found.text], homes[first + found.text]
             first += len(part.bounds) - 1
             if len(language):
-                held.append((mixed(found.hashes ^ language.view(np.uint64)), phrases + begun, language, found.starts, sizes, part.data))
+                columns = [mixed(found.hashes ^ language.view(np.uint64)), phrases + begun, home]
+                if spelled:
+                    columns += [language, found.starts + letters, sizes, part.data]
+                held.append(columns)
                 begun += int(phrases[-1]) + 1
+                letters += len(part.data)
                 size += len(language)
             if size >= CHUNK_WORDS:
-                yield held
-                held, size = [], 0
+                yield _joined(held)
+                size = letters = 0
     if held:
-        yield held
+        yield _joined(held)
 
 
-def _column(chunk: list[tuple], place: int) -> np.ndarray:
-    return np.concatenate([part[place] for part in chunk])
+def _joined(held: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """One array for each column; ``held`` is emptied."""
+    columns = [np.concatenate(parts) for parts in zip(*held)]
+    held.clear()
+    return columns
 
 
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of language, key, word and count."""
-    for chunk in _chunks(batches):
-        keys, languages, sizes, data = (_column(chunk, place) for place in (0, 2, 4, 5))
-        begun = np.append(0, np.cumsum([len(part[5]) for part in chunk]))[:-1]
-        starts = np.concatenate([part[3] + start for part, start in zip(chunk, begun)])
+    for keys, _, _, languages, starts, sizes, data in _chunks(batches, spelled=True):
         keys, one, counts = np.unique(keys, return_index=True, return_counts=True)
         ends = np.append(0, np.cumsum(sizes[one]))
         letters = data[np.repeat(starts[one] - ends[:-1], sizes[one]) + np.arange(ends[-1])]
@@ -91,53 +99,41 @@ def _candidates(words: np.ndarray, phrases: np.ndarray, length: int, frequent: n
     """Places of phrases whose parts without the first and without the last word are frequent."""
     if len(words) < length:
         return np.zeros(0, np.int64)
-    passed = _holds(frequent, _phrase_keys(words, length - 1))
+    passed = holds(frequent, _phrase_keys(words, length - 1))
     return np.flatnonzero(passed[:-1] & passed[1:] & (phrases[: 1 - length] == phrases[length - 1 :]))
 
 
-def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64(TABLE_BITS - 1)
-    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
-def _key_table(keys: DataFrame) -> np.ndarray:
-    """A bit for each key, put together in Spark; the driver gets only the table."""
-    place = F.col("key").bitwiseAND(F.lit(TABLE_BITS - 1)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
-    for row in rows.toArrow().to_pylist():
-        bits = np.frombuffer(row["bits"], np.uint8)
-        table[(row["block"] - 1) * len(bits) :][: len(bits)] = bits
-    return table
-
-
 def _frequent_keys(texts: DataFrame, length: int, table: np.ndarray) -> DataFrame:
-    """Keys of all phrases of ``length`` words that occur often enough; ``table`` holds those one word shorter."""
+    """Keys of all phrases of ``length`` words that occur often enough, each with the home of a text that has it.
+
+    ``table`` holds the keys of phrases one word shorter.
+    """
     shorter = texts.sparkSession.sparkContext.broadcast(table)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            words, phrases = _column(chunk, 0), _column(chunk, 1)
+        for words, phrases, homes in _chunks(batches):
             at = _candidates(words, phrases, length, shorter.value)
-            keys, counts = np.unique(_phrase_keys(words, length)[at], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], names=["key", "count"])
+            keys, one, counts = np.unique(_phrase_keys(words, length)[at], return_index=True, return_counts=True)
+            columns = keys.view(np.int64), counts.astype(np.int32), homes[at[one]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "count", "home"])
 
-    sums = texts.mapInArrow(counted, "key bigint, count int").groupBy("key").agg(F.sum("count").alias("count"))
-    return stored(sums.where(F.col("count") >= MIN_COUNT).select("key"), "phrase-keys")
+    rows = texts.mapInArrow(counted, "key bigint, count int, home int")
+    sums = rows.groupBy("key").agg(F.sum("count").alias("count"), F.min("home").alias("home"))
+    return stored(sums.where(F.col("count") >= MIN_COUNT).select("key", "home"), "phrase-keys")
 
 
-def _phrases_of(texts: DataFrame, tables: dict[int, np.ndarray], keys: DataFrame) -> DataFrame:
-    """The words, as keys, of all phrases whose own keys are in ``keys``."""
-    shared = texts.sparkSession.sparkContext.broadcast(tables)
+def _phrases_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The words, as keys, of all phrases whose own keys are in ``keys``; each comes from its home only."""
+    homes = keys.select(F.col("key").bitwiseXOR(F.col("home").cast("bigint")).alias("key"))
+    shared = texts.sparkSession.sparkContext.broadcast((key_table(keys), key_table(homes)))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            words, phrases = _column(chunk, 0), _column(chunk, 1)
-            for length in range(2, MAX_WORDS + 1):
-                at = _candidates(words, phrases, length, shared.value[length - 1])
-                own = _phrase_keys(words, length)[at]
-                at, own = (x[_holds(shared.value[length], own)] for x in (at, own))
-                own, one = np.unique(own, return_index=True)
+        for words, phrases, homes in _chunks(batches):
+            for length in range(2, min(MAX_WORDS, len(words)) + 1):
+                own, last = _phrase_keys(words, length), len(words) - length + 1
+                at = np.flatnonzero(holds(shared.value[0], own) & (phrases[:last] == phrases[length - 1 :]))
+                at = at[holds(shared.value[1], own[at] ^ homes[at].astype(np.int64).view(np.uint64))]
+                own, one = np.unique(own[at], return_index=True)
                 columns = [words[at[one] + n].view(np.int64) if n < length else np.zeros(len(one), np.int64) for n in range(MAX_WORDS)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (own.view(np.int64), *columns)], names=["key", *PLACES])
 
@@ -151,66 +147,69 @@ class _Trie:
     def __init__(self, phrases: pa.Table):
         sequences = np.stack([phrases.column(name).to_numpy().view(np.uint64) for name in PLACES], 1)
         self.words = np.unique(sequences[sequences > 0])
-        numbers = np.where(sequences > 0, np.searchsorted(self.words, sequences) + 1, 0)
-        self.states = DoubleArray(numbers, len(self.words))
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        """The number of each word, 0 if no phrase has it."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + 1, 0)
-
-
-def _exact_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Rows of the phrase's words (as keys) and count, for the phrases of one trie."""
-    shared = texts.sparkSession.sparkContext.broadcast(_Trie(phrases.toArrow()))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
-        example = np.zeros(len(trie.states.base), np.int64)
-        for chunk in _chunks(batches):
-            words, phrases = _column(chunk, 0), _column(chunk, 1)
-            numbers = trie.numbers(words)
+        self.states = DoubleArray(np.where(sequences > 0, np.searchsorted(self.words, sequences) + 1, 0), len(self.words))
+        self.size = len(sequences)
+        self.phrase = np.full(len(self.states.base), self.size, np.int32)  # of each state
+        self.phrase[self.states.ends] = phrases.column("number").to_numpy()
+
+    def counts(self, chunks: Iterator[list[np.ndarray]]) -> np.ndarray:
+        """How often each phrase occurs."""
+        counts = np.zeros(self.size + 1, np.int64)
+        for words, phrases, _ in chunks:
+            numbers = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            numbers = np.where(self.words[numbers] == words, numbers + 1, 0)
             at, states = np.arange(len(words)), np.full(len(words), ROOT, np.int32)
             for length in range(1, MAX_WORDS + 1):
                 inside = np.flatnonzero(at + length <= len(words))
                 inside = inside[phrases[at[inside]] == phrases[at[inside] + length - 1]]
                 at, states = at[inside], states[inside]
-                states = trie.states.step(states, numbers[at + length - 1])
+                states = self.states.step(states, numbers[at + length - 1])
                 at, states = at[states != DEAD], states[states != DEAD]
-                if length > 1 and len(at):
-                    counts = np.bincount(states)
-                    reached = np.flatnonzero(counts)
-                    example[states] = at
-                    columns = [words[example[reached] + n].view(np.int64) if n < length else np.zeros(len(reached), np.int64) for n in range(MAX_WORDS)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, counts[reached])], names=[*PLACES, "count"])
+                if length > 1:
+                    counts += np.bincount(self.phrase[states], minlength=len(counts))
+        return counts[:-1]
+
+
+def _exact_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Adds the count to the phrases of one trie, which are numbered from 0."""
+    shared = texts.sparkSession.sparkContext.broadcast(_Trie(phrases.toArrow()))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value.counts(_chunks(batches))
+        blocks = np.append(counts, np.zeros(-len(counts) % BLOCK, np.int64)).reshape(-1, BLOCK)
+        reached = np.flatnonzero(blocks.any(1))
+        rows = pa.ListArray.from_arrays(pa.array(np.arange(len(reached) + 1, dtype=np.int32) * BLOCK), pa.array(blocks[reached].ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(reached), rows], names=["block", "counts"])
 
-    schema = ", ".join(f"{name} bigint" for name in (*PLACES, "count"))
-    return texts.mapInArrow(counted, schema).groupBy(*PLACES).agg(F.sum("count").alias("count"))
+    sums = [F.sum(F.get("counts", F.lit(place))) for place in range(BLOCK)]
+    blocks = texts.mapInArrow(counted, "block bigint, counts array<bigint>").groupBy("block").agg(F.array(*sums).alias("counts"))
+    counts = blocks.select("block", F.posexplode("counts").alias("place", "count")).select((F.col("block") * BLOCK + F.col("place")).alias("number"), "count")
+    return phrases.join(counts, "number")
 
 
 def count_phrases(docs: DataFrame, text: str = "text", language: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Frequent words and phrases as lang, words (array) and count; and the number of all words of each lang, n."""
     lang = F.coalesce(F.col(language), F.lit("und"))
-    texts = docs.select(F.col(text).alias("text"), F.xxhash64(lang).alias("language"))
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(lang).alias("language"), F.hash(text).alias("home"))
     names = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language")).distinct()
     rows = texts.mapInArrow(_counted_words, "language bigint, key bigint, word string, count bigint")
     counts = stored(rows.groupBy("language", "key", "word").agg(F.sum("count").alias("count")), "word-counts")
     totals = counts.groupBy("language").agg(F.sum("count").alias("n")).join(names, "language").select("lang", "n")
     words = counts.where(F.col("count") >= MIN_COUNT).join(names, "language").select("lang", "key", "word", "count")
 
-    keys, tables = [words.select("key")], {1: _key_table(words)}
+    frequent, every = words.select("key"), None
     for length in range(2, MAX_WORDS + 1):
-        keys.append(_frequent_keys(texts, length, tables[length - 1]))
-        tables[length] = _key_table(keys[-1])
-    every = keys[1].union(keys[2]).union(keys[3])
+        frequent = _frequent_keys(texts, length, key_table(frequent))
+        every = frequent if every is None else every.union(frequent)
     tries = -(-every.count() // TRIE_PHRASES)
-    phrases = stored(_phrases_of(texts, tables, every).withColumn("trie", F.pmod(F.xxhash64("w1", "w2"), F.lit(max(tries, 1)))), "phrases")
+    phrases = _phrases_of(texts, every).withColumn("trie", F.pmod(F.xxhash64("w1", "w2"), F.lit(max(tries, 1))))
+    phrases = stored(phrases.withColumn("number", F.row_number().over(Window.partitionBy("trie").orderBy(*PLACES)) - 1), "phrases")
     single = words.select("lang", F.array("word").alias("words"), "count")
     if not tries:
         return single, totals
     counted = None
     for trie in range(tries):
-        part = _exact_counts(texts, phrases.where(F.col("trie") == trie).select(*PLACES))
+        part = _exact_counts(texts, phrases.where(F.col("trie") == trie).select("number", *PLACES))
         counted = part if counted is None else counted.union(part)
     counted = counted.where(F.col("count") >= MIN_COUNT)
     parts = counted.select("count", F.array(*PLACES).alias("phrase"), F.posexplode(F.filter(F.array(*PLACES), lambda key: key != 0)).alias("place", "key"))

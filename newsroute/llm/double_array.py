@@ -38,6 +38,7 @@ class DoubleArray:
             longer = np.flatnonzero(numbers)
             for place in range(self.digits):
                 states[longer] = self._add(states[longer], self._digit(numbers[longer], place), random)
+        self.ends = states  # the state that each sequence leads to
 
     def _digit(self, numbers: np.ndarray, place: int) -> np.ndarray:
         return (numbers >> (DIGIT_BITS * place)) & (FANOUT - 1)

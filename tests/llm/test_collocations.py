@@ -78,3 +78,4 @@ def test_trie_holds_its_sequences_only():
             assert (state != DEAD) == (0 not in row and tuple(row) in prefixes)
             if state != DEAD:
                 assert ends.setdefault(state, tuple(row)) == tuple(row)
+    assert all(ends[state] == tuple(filter(None, row)) for state, row in zip(trie.ends.tolist(), numbers.tolist()))
