@@ -16,6 +16,7 @@ from newsroute.llm import (
     secret_scan,
     sharding,
     simhash,
+    suffix_dedup,
     token_counts,
     toxicity,
 )
@@ -142,3 +143,15 @@ def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest collocations of each language."""
     found = collocations.top_collocations(_documents(spark, folder), TOP_PHRASES)
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one has, and a digest of what is left."""
+    found = suffix_dedup.remove_repeats(_documents(spark, folder))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("size").alias("n_bytes"),
+        F.col("removed").alias("n_removed"),
+        F.col("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
