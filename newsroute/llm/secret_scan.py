@@ -40,7 +40,7 @@ KINDS = [*KNOWN, PASSWORD]
 #: Parts of names under which credentials are written, one of which any match of the patterns holds.
 NAMES = ("pass", "pwd", "secret", "token", "api", "credential", "auth")
 CONTEXT = re.compile(
-    r"""\b[\w-]*(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?|auth)["']?"""
+    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?|auth)["']?"""
     r"""\s{0,3}(?:[:=]|=>|:=|\bis\b)\s{0,3}(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>,;]{6,}))""",
     re.A | re.I,
 )
