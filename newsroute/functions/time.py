@@ -7,15 +7,18 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 instant with a zone ("Z" or a "+hh:mm" offset), with or without fractions of a second.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# An ISO-8601 instant with a zone ("Z" or a "+hh:mm" offset), with or without seconds and fractions of them.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
 _EPOCH = dt.date(1970, 1, 1)
 
 
 def parse_instant(c: Column | str) -> Column:
-    """Timestamp of an ISO-8601 instant text, or null if it is not one."""
+    """Timestamp of an ISO-8601 instant text, or null if it is not one.
+
+    Timestamps hold microseconds; further digits are cut off.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c, F.lit(ISO_INSTANT_FORMAT))
+    return F.try_to_timestamp(F.regexp_replace(c, r"(\.\d{6})\d+", "$1"), F.lit(ISO_INSTANT_FORMAT))
 
 
 def day_number(day: dt.date) -> int:

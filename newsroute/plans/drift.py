@@ -89,8 +89,10 @@ def telling_terms_per_section(spark: SparkSession, folder: str, k: int = 20, mod
     terms = terms.groupBy("code", "term").agg(F.count("*").alias("uses"))
     hashed = term_hasher("terms", "hashed", hasher.getNumFeatures()).transform(terms.withColumn("terms", F.array("term")))
     bucket = F.unwrap_udt("hashed")["indices"][0]
-    # One row of weights per section.
-    weights = [(code, row.tolist()) for code, row in enumerate(last.coefficientMatrix.toArray())]
+    # One row of weights per section; for two sections the model stores only that of the second.
+    rows = last.coefficientMatrix.toArray()
+    rows = [-rows[0], rows[0]] if last.numClasses == 2 and len(rows) == 1 else rows
+    weights = [(code, row.tolist()) for code, row in enumerate(rows)]
     weights = spark.createDataFrame(weights, "code int, weights array<double>")
     weighed = hashed.withColumn("bucket", bucket).join(weights, "code").withColumn("weight", F.col("weights")[F.col("bucket")])
     order = Window.partitionBy("code").orderBy(F.desc("weight"), F.desc("uses"), "term")

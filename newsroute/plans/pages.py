@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsroute import tables
+from newsroute.functions.messages import encode_key, encode_message
 from newsroute.functions.text import clean_text, compose_text
 from newsroute.operators import articles as A
 from newsroute.operators.positions import dense_positions
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
+from newsroute.sources.outbox import Outbox
 from newsroute.sources.pages import once, parse_pages, usable
 from newsroute.streaming.sources import TopicSource, publish, topic_from_conf
-from newsroute.workspace import job_folder, leave_mark, path_exists
+from newsroute.workspace import job_folder
 
 # Publication window used by publishing jobs unless told otherwise.
 DEFAULT_START = dt.date(2026, 2, 1)
 DEFAULT_END = dt.date(2026, 3, 15)
+MESSAGES = "page_id bigint, pos int, id bigint, code int, key binary, value binary"
+NEW_MESSAGES = "page_id bigint, pos int, article_id string, id bigint, code int, key binary, value binary, version string"
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,25 +164,57 @@ def publish_feed_messages(
 
     Rejected results and unusable pages are written to ``quarantine``.  The
     messages of each window go to a folder of their own below the file sink
-    ``sink``, so windows add up there, and a window that is complete is not
-    published again.  With Kafka it is complete once the topic has taken all of
-    it; until then, each run sends the stored messages again.  An empty selection
-    publishes nothing.
+    ``sink``, so windows add up there.  Running a window again publishes what has
+    landed since, and nothing twice.  With Kafka, messages that the topic has not
+    taken are sent again by the next run.
     """
-    pages = _pages(spark, folder)
     work = job_folder(spark, "publish")
-    window = f"{sink or f'{work}/messages'}/window={start:%Y%m%d}-{end:%Y%m%d}"
-    quarantine = quarantine or f"{work}/quarantine"
-    messages = publishable_messages(pages, _dictionary(spark, folder), start, end)
-    schema = messages.schema
-    if not path_exists(spark, f"{window}/_SUCCESS"):
-        A.page_rejects(pages).unionByName(A.result_rejects(A.flatten_articles(pages))).write.mode("overwrite").parquet(quarantine)
-        messages.write.mode("overwrite").parquet(window)
-    topic = topic_from_conf(spark, TopicSource(kind="parquet", path=window))
-    if topic.kind == "kafka" and not path_exists(spark, f"{window}/_PUBLISHED"):
-        publish(spark.read.schema(schema).parquet(window), topic)
-        leave_mark(spark, f"{window}/_PUBLISHED")
-    return spark.read.schema(schema).parquet(window)
+    outbox = Outbox(spark, f"{sink or f'{work}/messages'}/window={start:%Y%m%d}-{end:%Y%m%d}")
+    pages = outbox.new_pages(_pages(spark, folder))
+    if not outbox.runs or not pages.isEmpty():
+        _quarantine(pages, f"{quarantine or f'{work}/quarantine'}/run={outbox.runs}")
+        outbox.add(publishable_messages(pages, _dictionary(spark, folder), start, end), pages)
+    _send(spark, outbox, MESSAGES)
+    return outbox.messages(MESSAGES).drop("run")
+
+
+def _quarantine(pages: DataFrame, path: str) -> None:
+    A.page_rejects(pages).unionByName(A.result_rejects(A.flatten_articles(pages))).write.mode("overwrite").parquet(path)
+
+
+def _send(spark: SparkSession, outbox: Outbox, schema: str) -> None:
+    topic = topic_from_conf(spark, TopicSource(kind="parquet", path=outbox.path))
+    if topic.kind == "kafka":
+        for messages in outbox.unsent(schema):
+            publish(messages, topic)
+
+
+def publish_new_articles(pages: DataFrame, dictionary: SectionDictionary, sink: str, quarantine: str | None = None) -> DataFrame:
+    """Publish the articles and revisions in ``pages`` that no earlier run published to ``sink``.
+
+    A revision is an article id with another text or section.  Of equal results the
+    one fetched first is published.  Ids count from 0 on each page.  Only pages that
+    are new to ``sink`` are parsed, however late they land.  Returns all messages of
+    the sink with the run that published each.
+    """
+    spark = pages.sparkSession
+    outbox = Outbox(spark, sink)
+    pages = outbox.new_pages(pages)
+    if not pages.isEmpty():
+        _quarantine(pages, f"{quarantine or f'{sink.rstrip("/")}/_quarantine'}/run={outbox.runs}")
+        found = A.encode_sections(A.flatten_articles(pages), dictionary)
+        text = compose_text(F.col("headline"), F.col("body_text"), F.col("trail_text"))
+        found = found.where(F.col("article_id").isNotNull() & F.col("published_at").isNotNull()).withColumn("text", text).where("text IS NOT NULL")
+        version = F.sha2(F.to_json(F.struct("article_id", "text", "code")), 256)
+        found = found.select("fetched_at", "page_id", "pos", "article_id", "text", "code", version.alias("version"))
+        known = outbox.messages(NEW_MESSAGES).select("version")
+        first = F.min(F.struct("fetched_at", "page_id", "pos", "article_id", "text", "code")).alias("first")
+        fresh = found.join(known, "version", "left_anti").groupBy("version").agg(first).select("first.*", "version")
+        numbered = fresh.withColumn("id", F.row_number().over(Window.partitionBy("page_id").orderBy("pos")).cast("bigint") - 1)  # a page holds some hundred results
+        value = encode_message(F.col("id"), F.col("text"), F.col("code")).alias("value")
+        outbox.add(numbered.select("page_id", "pos", "article_id", "id", "code", encode_key(F.col("id")).alias("key"), value, "version"), pages)
+    _send(spark, outbox, NEW_MESSAGES)
+    return outbox.messages(NEW_MESSAGES).drop("version")
 
 
 def publish_periods_to_topic(
@@ -189,16 +225,13 @@ def publish_periods_to_topic(
     iterations: int = 5,
     work: str | None = None,
 ) -> DataFrame:
-    """Publish consecutive periods to one topic, a run per period; return what the topic holds.
-
-    A period that was published before is left as it is.
-    """
+    """Publish consecutive periods to one topic, a run per period; return what the topic holds."""
     work = work or job_folder(spark, "publish_periods")
     for period in range(iterations):
         first = start + dt.timedelta(days=period * step_days)
         last = first + dt.timedelta(days=step_days - 1)
-        messages = publish_feed_messages(spark, folder, first, last, f"{work}/topic", f"{work}/quarantine/period={period}")
-    held = spark.read.schema(messages.schema.add("window", "string")).parquet(f"{work}/topic")
+        publish_feed_messages(spark, folder, first, last, f"{work}/topic", f"{work}/quarantine/period={period}")
+    held = spark.read.schema(f"{MESSAGES}, window string, run int").parquet(f"{work}/topic")
     days = F.datediff(F.to_date(F.substring("window", 1, 8), "yyyyMMdd"), F.lit(start))
     return held.select((days / step_days).cast("int").alias("period"), "page_id", "pos", "id", "code", "key", "value")
 

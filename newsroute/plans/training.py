@@ -78,11 +78,14 @@ def train_section_classifier(
 ) -> DataFrame:
     """Train on the hash split of the corpus, save the model, report held-out figures.
 
-    One row: train_rows, test_rows, accuracy, error_rate, weighted_f1,
+    Without ``model_path`` the model becomes that of the corpus, for other jobs to
+    load, unless there is one already.  One row: train_rows, test_rows, accuracy, error_rate, weighted_f1,
     weighted_recall, weighted_precision (figures null without held-out rows).
     """
     work = job_folder(spark, "train")
-    model_path = model_path or f"{work}/model"
+    if not model_path:
+        kept = corpus_model_path(spark, folder, settings)
+        model_path, overwrite = (f"{work}/model", overwrite) if is_complete(spark, kept) else (kept, True)
     split, dictionary = labelled_split(spark, folder, settings, quarantine=f"{work}/untrainable")
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -97,15 +100,24 @@ def train_section_classifier(
         split.unpersist()
 
 
+def corpus_model_path(spark: SparkSession, folder: str, settings: C.ClassifierSettings) -> str:
+    """Where the model for the present corpus and section dictionary of ``folder`` belongs."""
+    versions = [version_of(spark, tables.table_path(folder, name)) for name in (tables.TRAINING_ROWS, tables.SECTION_CODES)]
+    return f"{shared_root(spark)}/newsroute/models/{'-'.join([*versions, *map(str, astuple(settings))])}"
+
+
+def is_complete(spark: SparkSession, model_path: str) -> bool:
+    """Whether a model was saved there to the end; its dictionary comes last."""
+    return path_exists(spark, f"{model_path}/{C.DICTIONARY_FOLDER}/_SUCCESS")
+
+
 def model_of_corpus(spark: SparkSession, folder: str, settings: C.ClassifierSettings = C.ClassifierSettings()) -> str:
-    """Where the model for the present corpus of ``folder`` is saved.
+    """Where the model for the present corpus and section dictionary of ``folder`` is saved.
 
     Any process finds it there in shared storage; it is trained once.
     """
-    version = version_of(spark, tables.table_path(folder, tables.TRAINING_ROWS))
-    named = "-".join(str(value) for value in astuple(settings))
-    path = f"{shared_root(spark)}/newsroute/models/{version}-{named}"
-    if not path_exists(spark, f"{path}/{C.DICTIONARY_FOLDER}/_SUCCESS"):
+    path = corpus_model_path(spark, folder, settings)
+    if not is_complete(spark, path):
         train_section_classifier(spark, folder, path, settings, overwrite=True)
     return path
 
@@ -177,7 +189,9 @@ def train_naive_bayes_classifier(spark: SparkSession, folder: str, model_path: s
     """
     settings = C.ClassifierSettings()
     work = job_folder(spark, "naive_bayes")
-    model_path = model_path or f"{work}/model"
+    if not model_path:
+        kept = corpus_model_path(spark, folder, settings)
+        model_path, overwrite = (f"{work}/model", overwrite) if is_complete(spark, kept) else (kept, True)
     split, dictionary = labelled_split(spark, folder, settings)
     train = split.where(F.col("side") == TRAIN)
     model = C.fit_naive_bayes(train, settings.num_features)
@@ -202,7 +216,9 @@ def tune_section_classifier(
     """
     base = C.ClassifierSettings()
     work = job_folder(spark, "tune")
-    model_path = model_path or f"{work}/model"
+    if not model_path:
+        kept = corpus_model_path(spark, folder, settings)
+        model_path, overwrite = (f"{work}/model", overwrite) if is_complete(spark, kept) else (kept, True)
     split, dictionary = labelled_split(spark, folder, base)
     cut = int(round(base.train_percent * validation_share))
     train = split.where(F.col("side") == TRAIN).withColumn("__bucket", hash_bucket(F.col("id"), base.seed))

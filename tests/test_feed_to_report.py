@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsroute.operators import classifier as C
 from newsroute.plans import corpus, drift, messages, pages, reports, training
 from newsroute.streaming import jobs as J
+from newsroute.sources.dictionary import load_section_codes
 from tests.frames import spark_rows
 
 DAY = "2026-02-05T00:00:00.250Z"
@@ -72,6 +73,35 @@ def test_windows_add_up_in_one_sink(spark, feed, tmp_path):
     assert sorted((row.period, row.pos, row.id) for row in held.collect()) == [(0, 0, 0), (0, 5, 1), (2, 3, 0)]
 
 
+def test_pages_that_land_late_are_published_once(spark, feed, tmp_path):
+    sink, path = str(tmp_path / "topic"), f"{feed}/search_pages.parquet"
+    assert len(values(pages.publish_feed_messages(spark, feed, sink=sink))) == 3
+    late = json.dumps({"response": {"status": "ok", "results": [result("Football", "Late", "page", "here")]}})
+    spark.createDataFrame([(9, dt.datetime(2026, 3, 2), late)], "page_id bigint, fetched_at timestamp, payload string").write.mode("append").parquet(path)
+    for _ in range(2):
+        assert values(pages.publish_feed_messages(spark, feed, sink=sink))[1] == "0|Late page here|11"
+        assert len(values(spark.read.parquet(sink))) == 4
+
+
+def test_only_new_articles_and_revisions_are_published(spark, tmp_path):
+    codes = spark.createDataFrame(CODES, "section string, code int")
+    codes.write.parquet(f"{tmp_path}/codes.parquet")
+    dictionary = load_section_codes(spark, f"{tmp_path}/codes.parquet")
+
+    def page(number, *results):
+        payload = json.dumps({"response": {"status": "ok", "results": [r | {"id": i} for i, r in results]}})
+        return number, dt.datetime(2026, 3, number), payload
+
+    first, second = result("Football", "One", "goal", ""), result("Football", "Two", "goals", "")
+    landed = [page(2, ("a", first), ("b", first), ("a", first)), page(1, ("b", first), (None, first))]
+    runs = [landed, landed, [*landed, page(4, ("b", first), ("a", second), ("c", first))]]
+    for seen in runs:
+        table = spark.createDataFrame(seen, "page_id bigint, fetched_at timestamp, payload string")
+        found = pages.publish_new_articles(table, dictionary, f"{tmp_path}/sink")
+    held = sorted((row.run, row.page_id, row.pos, row.article_id, row.id) for row in found.collect())
+    assert held == [(1, 1, 0, "b", 0), (1, 2, 0, "a", 0), (2, 4, 1, "a", 0), (2, 4, 2, "c", 1)]
+
+
 def test_messages_that_the_topic_did_not_take_are_sent_again(spark, feed, tmp_path, monkeypatch):
     sent, broken = [], [True]
 
@@ -144,6 +174,17 @@ def test_reloaded_naive_bayes_predicts_codes(spark, sf_dir, tmp_path):
     assert dictionary.size == 52 and sorted(spark_rows(again), key=str) == sorted(spark_rows(found), key=str)
 
 
+def test_a_changed_dictionary_gives_a_new_model(spark, sf_dir, tmp_path):
+    folder = as_folder(spark, sf_dir, tmp_path)
+    training.train_section_classifier(spark, folder)
+    trained = training.corpus_model_path(spark, folder, C.ClassifierSettings())
+    assert training.is_complete(spark, trained) and training.model_of_corpus(spark, folder) == trained
+    renamed = spark.read.parquet(f"{folder}/section_codes.parquet").withColumn("section", F.concat(F.lit("New "), "section")).toPandas()
+    os.unlink(f"{folder}/section_codes.parquet")  # a link to the shared table
+    spark.createDataFrame(renamed, "section string, code int").write.parquet(f"{folder}/section_codes.parquet")
+    assert all(row.section.startswith("New ") for row in training.heldout_section_counts(spark, folder).collect())
+
+
 def test_rejects_are_stored_with_a_reason(spark, sf_dir, tmp_path):
     corpus.encode_corpus_messages(spark, sf_dir, f"{tmp_path}/messages")
     assert spark.read.parquet(f"{tmp_path}/messages").where("reason IS NULL").count() == 0 < spark.read.parquet(f"{tmp_path}/messages").count()

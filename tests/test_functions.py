@@ -13,6 +13,7 @@ from newsroute.functions import (
     whole_code,
     whole_number,
 )
+from newsroute.functions.time import parse_instant
 from newsroute.operators.split import hash_bucket
 
 
@@ -86,3 +87,10 @@ def test_hash_bucket_is_md5_based(spark):
     got = [r[0] for r in df.select(hash_bucket(F.col("id"))).collect()]
     want = [int(hashlib.md5(f"12345:{'' if i is None else i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == want
+
+
+def test_instants_with_and_without_seconds_and_fractions(spark):
+    values = ["2026-02-05T00:00Z", "2026-02-05T01:00:00+01:00", "2026-02-05T00:00:00.5Z", "2026-02-05T00:00:00.1234567Z", "2026-02-05T00:00:00.123456789Z"]
+    found = one_column(spark, [*values, "2026-02-05", "2026-02-05T00:00:00", "", None], lambda c: F.unix_micros(parse_instant(c)))
+    midnight = 1_770_249_600_000_000
+    assert found == [midnight, midnight, midnight + 500_000, midnight + 123_456, midnight + 123_456, None, None, None, None]
