@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _TIE = "__tie"
+#: Rows that one task may sort to find the one at a position, and rows drawn to split larger ranges.
+SORTED_ROWS = 10_000
+PIVOTS = 31
 
 
 def sorted_copy(df: DataFrame, order: list[Column | str], folder: str) -> DataFrame:
@@ -84,23 +87,39 @@ def dense_positions(
 def with_neighbours(positioned: DataFrame, value: str, prev_name: str, next_name: str) -> DataFrame:
     """Add the previous and next row's ``value`` in the global written order.
 
-    Rows are compared within their file (one balanced shuffle by file); the
-    first and last rows of each file look across the boundary through a
-    two-rows-per-file table.
+    Rows are compared within their file, to which the last row of the file before
+    and the first row of the file after it are added; so all rows move once.
     """
+    borders = positioned.groupBy("__file").agg(F.min_by(value, "__row").alias("__first"), F.max_by(value, "__row").alias("__last"))
+    files = Window.orderBy("__file")  # one row per written file
+    borders = borders.select(F.lag("__file").over(files).alias("__before"), F.lead("__file").over(files).alias("__after"), "__first", "__last")
+    added = borders.select(F.col("__after").alias("__file"), F.lit(-1).cast("bigint").alias("__row"), F.col("__last").alias(value))
+    added = added.union(borders.select("__before", F.lit((1 << 63) - 1), "__first")).where("__file IS NOT NULL")
+    rows = positioned.withColumn("__own", F.lit(True)).unionByName(added, allowMissingColumns=True)
     w = Window.partitionBy("__file").orderBy("__row")
-    inner = positioned.withColumn("__prev", F.lag(value).over(w)).withColumn("__next", F.lead(value).over(w))
-    edges = positioned.groupBy("__file").agg(
-        F.min("__pos").alias("__lo"),
-        F.max("__pos").alias("__hi"),
-        F.min_by(value, "__row").alias("__first_value"),
-        F.max_by(value, "__row").alias("__last_value"),
-    )
-    before = edges.select((F.col("__hi") + 1).alias("__pos"), F.col("__last_value").alias("__b"))
-    after = edges.select((F.col("__lo") - 1).alias("__pos"), F.col("__first_value").alias("__a"))
-    joined = inner.join(before, "__pos", "left").join(after, "__pos", "left")
-    return (
-        joined.withColumn(prev_name, F.coalesce(F.col("__prev"), F.col("__b")))
-        .withColumn(next_name, F.coalesce(F.col("__next"), F.col("__a")))
-        .drop("__prev", "__next", "__b", "__a")
-    )
+    return rows.withColumn(prev_name, F.lag(value).over(w)).withColumn(next_name, F.lead(value).over(w)).where("__own").drop("__own")
+
+
+def row_at(rows: DataFrame, order: list[str], at: int) -> DataFrame:
+    """The row of ``rows`` at the 0-based position ``at`` in ascending order, nulls first.
+
+    Far from both ends, the range that holds the position is narrowed down first: rows
+    are counted between some of them drawn at random, in passes without a shuffle.  No
+    task ever sorts more than ``SORTED_ROWS`` rows, however often a value repeats.
+    """
+    key, size = F.struct(*order), rows.count()
+    while min(at, size - 1 - at) > SORTED_ROWS:
+        drawn = rows.select(key.alias("key")).orderBy(F.rand(at)).limit(PIVOTS).distinct().orderBy("key")
+        keys = F.array(*(F.struct(*(F.lit(value).cast(rows.schema[name].dataType).alias(name) for name, value in zip(order, row.key))) for row in drawn.collect()))
+        # Rows equal to a drawn one count apart from those between it and its neighbours.
+        place = F.size(F.filter(keys, lambda k: k < key)) + F.size(F.filter(keys, lambda k: k <= key))
+        for row in rows.groupBy(place.alias("place")).count().orderBy("place").collect():
+            if at < row["count"]:
+                break
+            at -= row["count"]
+        rows, size = rows.where(place == row.place), row["count"]
+        if row.place % 2:
+            return rows.limit(1)
+    ascending = at <= size // 2
+    sides = [F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last() for name in order]
+    return rows.orderBy(*sides).offset(at if ascending else size - 1 - at).limit(1)

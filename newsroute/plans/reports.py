@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsroute import tables
 from newsroute.operators import metrics as M
 from newsroute.operators import report as R
+from newsroute.operators.positions import row_at
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
 from newsroute.sources.predictions import coerce_prediction_log, write_typed_log
 from newsroute.workspace import job_folder
@@ -80,17 +81,11 @@ def in_section(spark: SparkSession, folder: str, section: str = DEFAULT_BROWSE_S
 def browse_section(spark: SparkSession, folder: str, section: str = DEFAULT_BROWSE_SECTION, index: int = 0) -> DataFrame:
     """The article at ``index`` (clamped into range) of a section ordered by id, then text.
 
-    No row when the section has no articles or is not in the dictionary.  Each
-    task keeps only the rows up to the index, counted from the nearer end.
+    No row when the section has no articles or is not in the dictionary.
     """
     articles = _named(spark, folder)[0].where(F.col("section") == F.lit(section)).select("id", "text")
-    n = articles.count()
-    at = min(max(index, 0), max(n - 1, 0))
-    order = [F.col("id").asc_nulls_first(), F.col("text").asc_nulls_first()]
-    skipped = at
-    if at > n // 2:
-        order, skipped = [F.col("id").desc_nulls_last(), F.col("text").desc_nulls_last()], n - 1 - at
-    return articles.orderBy(*order).offset(skipped).limit(1).select(F.lit(at).alias("position"), "id", "text")
+    at = min(max(index, 0), max(articles.count() - 1, 0))
+    return row_at(articles, ["id", "text"], at).select(F.lit(at).alias("position"), "id", "text")
 
 
 def article_neighbours(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

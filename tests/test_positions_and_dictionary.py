@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from newsroute.operators.positions import dense_positions
+from newsroute.operators import positions
+from newsroute.operators.positions import dense_positions, row_at
 from newsroute.operators.report import neighbours, section_positions
 from newsroute.sources.dictionary import (
     DictionaryError,
@@ -34,6 +35,24 @@ def test_positions_with_a_hot_group(spark, tmp_path):
         assert [(i, t) for _, i, t in got] == [(r[1], r[2]) for r in want]
 
 
+def test_row_at_any_position_with_a_hot_value(spark, monkeypatch):
+    monkeypatch.setattr(positions, "SORTED_ROWS", 6)
+    monkeypatch.setattr(positions, "PIVOTS", 4)
+    rows = [("s", 5, "same")] * 150 + [("s", i % 90, f"t{i % 5}") for i in range(300)] + [("s", None, "x"), ("s", None, None), ("s", 8, None)]
+    df = spark.createDataFrame(rows, "section string, id bigint, text string").repartition(4)
+    want = sorted(rows, key=order_key)
+    for at in (0, 1, 7, 60, 170, 226, 300, len(rows) - 8, len(rows) - 1):
+        assert tuple(row_at(df, ["id", "text"], at).first()) == want[at]
+
+
+def test_neighbours_across_files(spark, tmp_path):
+    rows = [("a", i, f"{i:04}") for i in range(500)]
+    df = spark.createDataFrame(rows, "section string, id bigint, text string").repartition(6)
+    out = neighbours(section_positions(df, str(tmp_path / "n"), 2)).collect()
+    assert len(out) == 500
+    assert all((int(r.prev_text), int(r.next_text)) == (max(r.position - 1, 0), min(r.position + 1, 499)) for r in out)
+
+
 def test_neighbours_stop_at_section_ends(spark, tmp_path):
     rows = [("a", 1, "one"), ("a", 2, "two"), ("a", 3, "three"), ("b", 1, "solo")]
     df = spark.createDataFrame(rows, "section string, id bigint, text string")
