@@ -25,8 +25,9 @@ from newsroute.llm.tokens import byte_bpe
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 2
-#: Documents packed together.  A group wastes at most about one sequence.
+#: Documents packed together, and the bytes of their texts.  A group wastes at most about one sequence.
 GROUP_DOCUMENTS = 30_000
+GROUP_BYTES = 256 << 20
 
 
 class OpenSequences:
@@ -127,5 +128,6 @@ def pack(pieces: DataFrame, groups: int, most: int = SEQUENCE_TOKENS) -> DataFra
 
 def packed_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every piece of every document with its ids, its sequence and its offset there."""
-    groups = -(-docs.count() // GROUP_DOCUMENTS) or 1
+    size = docs.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.octet_length(text).cast("long")), F.lit(0)).alias("bytes")).first()
+    groups = max(1, -(-size.documents // GROUP_DOCUMENTS), -(-size.bytes // GROUP_BYTES))
     return pack(token_pieces(docs, ranks_file, key, text), groups)

@@ -41,6 +41,22 @@ def test_index_turns_away_what_it_has(spark, docs):
     assert sorted(normal(row.text) for row in later.collect()) == sorted(texts)
 
 
+def test_a_delivery_run_again_finds_the_same_documents_new(spark, docs):
+    index = exact_dedup.DigestIndex(spark, buckets=4)
+    exact_dedup.deduplicate(docs, index, delivery="monday")  # lost before its result was stored
+    texts = {normal(row.text) for row in docs.collect()}
+    again = exact_dedup.deduplicate(docs, index, delivery="monday")
+    assert sorted(normal(row.text) for row in again.collect()) == sorted(texts)
+    assert sum(row.kept for row in exact_dedup.find_copies(docs, index, delivery="monday").collect()) == len(texts)
+    assert exact_dedup.deduplicate(docs, index, delivery="tuesday").count() == 0
+
+
+def test_long_documents_are_packed_in_several_groups(docs, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 20_000)
+    found = packing.packed_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select("sequence_id").distinct().collect()
+    assert len({row.sequence_id >> 32 for row in found}) > 2
+
+
 @pytest.mark.parametrize("crowd", [simhash.CROWD, 2])
 def test_near_duplicates_equal_all_pairs(spark, docs, crowd):
     found = simhash.near_duplicates(docs, crowd=crowd).collect()
