@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from newsroute.llm.key_table import holds, key_table
-from newsroute.llm.storage import row_key, stored
+from newsroute.llm.storage import stored
 from newsroute.llm.words import BASE, mixed, slices
 
 LEAST = 50
 PART = 16
 #: Bytes of stretches that are sorted together.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 1 << 20
 NO_ID = (1 << 63) - 1
 
 
@@ -83,7 +83,7 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(found)])
 
 
-def _repeated(id: np.ndarray, row: np.ndarray, start: np.ndarray, bytes_: pa.Array) -> pa.RecordBatch:
+def _repeated(id: np.ndarray, version: np.ndarray, start: np.ndarray, bytes_: pa.Array) -> pa.RecordBatch:
     """Sorts all strings of these stretches; returns the spans of those that a smaller id has."""
     _, ends, data = bytes_.buffers()
     ends = np.frombuffer(ends, np.int32)[bytes_.offset :][: len(bytes_) + 1].astype(np.int64)
@@ -94,16 +94,17 @@ def _repeated(id: np.ndarray, row: np.ndarray, start: np.ndarray, bytes_: pa.Arr
     eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(">u8")[:, 0].astype(np.uint64)
     depths = [*range(0, LEAST - 8, 8), LEAST - 8]
     words = [eight[ends[own] + place + depth] for depth in depths]
-    order = np.lexsort([id[own], *reversed(words)])
+    order = np.lexsort(words[::-1])
     new = np.append(True, np.logical_or.reduce([word[order][1:] != word[order][:-1] for word in words]))
-    smallest = id[own][order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    ids = id[own[order]]
     gone = np.zeros(len(own), bool)
-    gone[order] = id[own][order] > smallest
+    gone[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(new))[np.cumsum(new) - 1]
     at = np.flatnonzero(gone)
     begins = np.append(True, (np.diff(at) > 1) | (np.diff(own[at]) > 0)) if len(at) else np.zeros(0, bool)
     firsts, lasts = at[begins], at[np.append(begins[1:], True)] if len(at) else at
-    columns = row[own[firsts]], start[own[firsts]] + place[firsts], start[own[firsts]] + place[lasts] + LEAST
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "start", "end"])
+    text, start = own[firsts], start[own[firsts]]
+    columns = id[text], version[text], start + place[firsts], start + place[lasts] + LEAST
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "version", "start", "end"])
 
 
 def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,7 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held: list[pa.RecordBatch] = []
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        return _repeated(*(table.column(name).to_numpy() for name in ("id", "row", "start")), table.column("bytes").combine_chunks())
+        return _repeated(*(table.column(name).to_numpy() for name in ("id", "version", "start")), table.column("bytes").combine_chunks())
 
     for batch in batches:
         held.append(batch)
@@ -127,22 +128,23 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Rows of row, start and end in bytes, which may overlap; ``docs`` has columns id, row and text."""
+    """Rows of id, version, start and end in bytes, which may overlap; ``docs`` has columns id, version (int) and text."""
     counted = docs.select("text").mapInArrow(_part_keys, "key bigint, texts tinyint").groupBy("key").agg(F.sum("texts").alias("texts"))
     shared = docs.sparkSession.sparkContext.broadcast(key_table(counted.where("texts > 1")))
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, ids, rows = 0, batch.column("id").to_numpy(), batch.column("row").to_numpy()
+            base, ids, versions = 0, batch.column("id").to_numpy(), batch.column("version").to_numpy()
             for data, bounds, text, hashes, first, last in _stretches(batch.column("text")):
                 passed = holds(shared.value, hashes)
                 text, hashes, first, last = (x[passed] for x in (text, hashes, first, last))
-                columns = [pa.array(x) for x in (hashes.view(np.int64), ids[base + text], rows[base + text], first - bounds[text])]
+                # Half a hash is enough to deal them out: strings are compared in full.
+                columns = [pa.array(x) for x in (hashes.astype(np.uint32).view(np.int32), ids[base + text], versions[base + text], first - bounds[text])]
                 base += len(bounds) - 1
-                yield pa.RecordBatch.from_arrays([*columns, _gather(data, first, last - first + LEAST)], names=["key", "id", "row", "start", "bytes"])
+                yield pa.RecordBatch.from_arrays([*columns, _gather(data, first, last - first + LEAST)], names=["key", "id", "version", "start", "bytes"])
 
-    stretches = docs.mapInArrow(sent, "key bigint, id bigint, row bigint, start bigint, bytes binary")
-    return stretches.repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_buckets, "row bigint, start bigint, end bigint")
+    stretches = docs.mapInArrow(sent, "key int, id bigint, version int, start bigint, bytes binary")
+    return stretches.repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_buckets, "id bigint, version int, start bigint, end bigint")
 
 
 KEPT = StructType().add("removed", LongType()).add("spans", LongType()).add("kept", BinaryType())
@@ -165,10 +167,11 @@ def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of id, size (in bytes), removed (bytes), spans (runs removed) and kept (the bytes left)."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias("own_id"), F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), row_key(key, text).alias("row"), whole.alias("text"))
-    spans = stored(repeated_spans(rows.select("id", "row", "text")).distinct(), "repeated-spans")
-    spans = spans.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    found = rows.join(spans, "row", "left")
+    ids = F.col(key).alias("own_id"), F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id")
+    rows = docs.select(*ids, F.hash(text).alias("version"), whole.alias("text"))  # a version tells apart texts with equal ids
+    spans = stored(repeated_spans(rows.drop("own_id")), "repeated-spans")
+    spans = spans.groupBy("id", "version").agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
+    found = rows.join(spans, ["id", "version"], "left")
     cut: Column = F.when(F.col("starts").isNotNull(), F.col("text"))
     found = found.withColumn("cut", _without(cut, "starts", "ends"))
     plain = F.col("starts").isNull()
