@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from newsroute.plans import collection, corpus, messages, pages, reports, training
+from newsroute.plans import collection, corpus, history, messages, pages, reports, training
+from newsroute.streaming import hourly
 from newsroute.streaming import jobs as streaming
 
-MODULES = [pages, reports, corpus, messages, training, collection, streaming]
+MODULES = [history, hourly, pages, reports, corpus, messages, training, collection, streaming]
 
 
 def job(name: str):

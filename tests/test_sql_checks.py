@@ -20,6 +20,9 @@ def test_matches_sql_at_sf001(spark, sf_dir, duck, name):
 
 
 ODD_NAMES = [
+    "article_history",
+    "coverage_bursts",
+    "hourly_topic_counts",
     "flatten_articles",
     "rejected_page_results",
     "ingest_summary_per_page",
