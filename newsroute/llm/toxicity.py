@@ -33,6 +33,10 @@ DISCOUNT = 1.5
 PAIR_DISCOUNT = 3.0
 #: Labelled documents of each class to learn from.
 MAX_EXAMPLES = 50_000
+#: Words among which a task looks for repeated sequences before it sends them.
+DISTINCT_WORDS = 2_000_000
+
+
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of texts that hold each word."""
     for batch in batches:
@@ -57,27 +61,37 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word with the two words before it (0 before the start of a text) and its text's label."""
+    held: list[list[np.ndarray]] = []
+
+    def distinct() -> pa.RecordBatch:
+        columns = [np.concatenate(parts) for parts in zip(*held)]
+        held.clear()
+        order = np.lexsort(columns)
+        columns = [column[order] for column in columns]
+        new = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+        return pa.RecordBatch.from_arrays([pa.array(column[new]) for column in columns], names=["earlier", "before", "word", "label"])
+
     for batch in batches:
         first, label = 0, batch.column("label").to_numpy()
         for part in slices(batch.column("text")):
             found = terms(part)
             own = label[first + found.text]
             first += len(part.bounds) - 1
-            if not len(own):
-                continue
-            before = _before(found, found.hashes)
-            columns = [x.view(np.int64) for x in (_before(found, before), before, found.hashes)] + [own.astype(np.int32)]
-            order = np.lexsort(columns)
-            columns = [column[order] for column in columns]
-            new = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array(column[new]) for column in columns], names=["earlier", "before", "word", "label"])
+            if len(own):
+                before = _before(found, found.hashes)
+                earlier = _before(found, before).astype(np.uint32).view(np.int32)  # only told apart, so half a hash will do
+                held.append([earlier, before.view(np.int64), found.hashes.view(np.int64), own.astype(np.int32)])
+            if sum(len(columns[0]) for columns in held) >= DISTINCT_WORDS:
+                yield distinct()
+    if held:
+        yield distinct()
 
 
 def _trusted(name: str, discount: float) -> Column:
     return F.greatest(F.col(name) - discount * F.sqrt(name), F.lit(0.0))
 
 
-def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def log_ratios(docs: DataFrame, labelled: DataFrame) -> pa.Table:
     """Rows of before, word and ratio, whose sum says how much likelier a word is in toxic text.
 
     Each word adds up to three logs: its own (before is null), that of the word before
@@ -86,8 +100,8 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     classes = {"toxic": 1, "ordinary": 0}
     learnt = docs.join(F.broadcast(labelled), "id").select("text", "label")
-    # Dealt out by pair, so that both steps below need no other exchange.
-    rows = learnt.mapInArrow(_sequences, "earlier bigint, before bigint, word bigint, label int").repartition("before", "word")
+    # Dealt out by the word before, so that no count of pairs or of what follows a word needs another exchange.
+    rows = learnt.mapInArrow(_sequences, "earlier int, before bigint, word bigint, label int").repartition("before")
     pairs = rows.distinct().groupBy("before", "word").agg(*(F.count_if(F.col("label") == label).alias(name) for name, label in classes.items())).cache()
 
     texts = docs.select("text").mapInArrow(_text_counts, "word bigint, texts bigint")
@@ -121,7 +135,10 @@ def log_ratios(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     found = words.select(F.lit(None).cast("long").alias("before"), "word", word_ratio.alias("ratio"))
     found = found.union(after.select("before", F.lit(0), rest_ratio)).union(telling.select("before", "word", pair_ratio))
-    return found.where("ratio != 0")
+    ratios = found.where("ratio != 0").toArrow()
+    pairs.unpersist()
+    counts.unpersist()
+    return ratios
 
 
 class ToxicityModel:
@@ -196,8 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labelled = examples(docs, labels, MAX_EXAMPLES, key, text).cache()
     aside = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(5)) == 0
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    ratios = log_ratios(docs, labelled.where(~aside))
-    model = ToxicityModel(ratios.toArrow())
+    model = ToxicityModel(log_ratios(docs, labelled.where(~aside)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     held = docs.join(F.broadcast(labelled.where(aside)), "id")
     held = held.select("label", scorer(ToxicityModel.contrast, shared)("text").alias("contrast")).toArrow()
