@@ -4,7 +4,7 @@ Two fingerprints at most 3 bits apart are found by meeting in the middle: each
 sends out all variants within half that distance, and neighbours send a common
 one.  As 3 is odd, one bit is left over; it lies in one of three segments of the
 64 bits, so every fingerprint sends its variants once without each segment.  That
-makes 132 short rows instead of the 2,081 that balls of radius 2 would need.
+makes 131 short rows instead of the 2,081 that balls of radius 2 would need.
 Fingerprints that collide are then compared in full.
 
 Equal fingerprints are reduced to one before anything is sent.  Where very many
