@@ -6,7 +6,7 @@ from newsroute.plans import collection, corpus, history, messages, pages, report
 from newsroute.streaming import hourly
 from newsroute.streaming import jobs as streaming
 
-MODULES = [history, hourly, pages, reports, corpus, messages, training, collection, streaming]
+MODULES = [pages, reports, corpus, messages, training, collection, streaming, history, hourly]
 
 
 def job(name: str):
