@@ -97,8 +97,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts of known formats, and all spans as kind:start:end."""
-    docs = _documents(spark, folder)
-    found = docs.select("doc_id", secret_scan.secrets(secret_scan.common_words(docs))("text").alias("found"))
+    found = secret_scan.secrets(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

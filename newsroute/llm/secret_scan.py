@@ -4,7 +4,9 @@ Keys of known formats are found by pattern.  Beyond those, whatever stands where
 credential is named (``pwd: ...``) is split into words, dates, repeats, keyboard
 walks and single characters so that the fewest guesses would find it.  Values that
 still take many guesses are reported as passwords; placeholders are not, and neither
-is prose (``the password is required``): the words that most texts hold are guessed first.
+is prose (``the password is required``): the more texts hold a word, the sooner it is
+guessed.  Only words that could decide about a value are looked up, so no word list
+has to fit into memory.
 
 Spans are places in code points with an exclusive end.  Null and empty texts have
 none.  A text is scanned whole, and rows that repeat give equal results.
@@ -13,15 +15,18 @@ none.  A text is scanned whole, and rows that repeat give equal results.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from math import log2
+from collections import Counter, deque
+from collections.abc import Callable, Iterator
+from itertools import takewhile
+from math import inf, log2
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
+
+from newsroute.llm.storage import stored
 
 #: Guesses, as a power of two, from which a value counts as a password.
 MIN_BITS = 30.0
@@ -44,6 +49,8 @@ CONTEXT = re.compile(
     r"""\s{0,3}(?:[:=]|=>|:=|\bis\b)\s{0,3}(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>,;]{6,}))""",
     re.A | re.I,
 )
+#: Values that say where a credential is kept: addresses that name no user, calls and variables.
+REFERENCE = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^@]*|[A-Za-z_][A-Za-z_.]*(?:\([^()]*\)?|\[[^\[\]]*\]?)|\$\{[^{}]*\}")
 #: Words that people build passwords and placeholders from, likeliest first.
 COMMON = """
 password pass admin root user test example sample demo default changeme change secret token key login welcome
@@ -53,29 +60,28 @@ summer winter spring autumn monday friday january april june july august october
 michael jennifer jordan charlie daniel thomas robert andrew jessica ashley nicole
 computer internet server database office company private public access system service account config
 """.split()
-#: Words taken from the texts themselves: how many at most, and the fewest texts that hold each.
-MAX_WORDS = 100_000
+#: The fewest texts that make a word of what they hold.
 MIN_TEXTS = 3
 WORD = re.compile(r"""(?<![^\s"'(])[^\W\d_]{3,24}(?![^\s"').,:;!?])""")
+WORD_SIZES = range(3, 25)
 WALKS = ["qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "qazwsxedcrfvtgbyhnujm"]
-DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,16}?)\1+", re.S)
+#: A year, and the rest of a date if there is one, at any place.
+DATE = re.compile(r"(?=((?:19|20)\d\d)(([-/._]?)(?:0[1-9]|1[0-2])\3(?:0[1-9]|[12]\d|3[01]))?)", re.A)
+YEAR_BITS, DATE_BITS = log2(120), log2(120 * 365)
+MAX_UNIT = 16
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 LOOKALIKES = str.maketrans("@4301!5$7", "aaeoiisst")
 
-
-def ranked(words: Iterable[str] = ()) -> dict[str, int]:
-    """Ranks of the words that passwords are built from and of ``words``, likeliest first."""
-    ranks = {word: rank for rank, word in enumerate(COMMON, 1)}
-    for rank, word in enumerate(words, 1):
-        ranks[word] = min(rank, ranks.get(word, rank))
-    return ranks
-
-
-_RANKS = ranked()
-_LONGEST = max(24, *map(len, COMMON))
-_SHORTEST = min(3, *map(len, COMMON))
-_NEXT = {a + b for walk in WALKS for a, b in [*zip(walk, walk[1:]), *zip(walk[1:], walk)]}
+COMMON_BITS = {word: log2(rank) + 1 for rank, word in enumerate(COMMON, 1)}
+WALK_BITS = {
+    row[start:end]: log2(len(WALKS) * 20) + log2(end - start)
+    for walk in WALKS
+    for row in (walk, walk[::-1])
+    for start in range(len(row))
+    for end in range(start + 3, len(row) + 1)
+}
+_PIECE = max(WORD_SIZES[-1], *map(len, WALK_BITS), *map(len, COMMON))
+_REACH = max(_PIECE, 2 * MAX_UNIT)
 
 
 def _character_bits(character: str) -> float:
@@ -84,53 +90,107 @@ def _character_bits(character: str) -> float:
     return log2(26) if character.isalpha() and character.isascii() else log2(33) if character.isascii() else log2(1000)
 
 
-def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
-    """Binary logarithm of the guesses that find a value by its cheapest segmentation."""
+def guess_bits(value: str, word_bits: Callable[[str], float | None] = COMMON_BITS.get, enough: float = inf) -> float:
+    """Binary logarithm of the guesses that find a value by its cheapest segmentation.
+
+    ``word_bits`` gives that of a word, or None for what isn't one.  A piece that is
+    repeated costs its characters once and the choice of a number of copies.  Once no
+    segmentation can stay below ``enough``, some number from there on is returned.
+    """
     plain = value.translate(LOWER)
     letters = plain.translate(LOOKALIKES)
-    single = [_character_bits(c) + (c != p) for c, p in zip(value, plain)]
-    size, repeated_to = len(value), 0
-    walk_ends = list(range(1, size + 1))
-    for at in range(size - 2, -1, -1):
-        if plain[at : at + 2] in _NEXT:
-            walk_ends[at] = walk_ends[at + 1]
-    least = [0.0] + [float("inf")] * size
-    for start in range(size):
-        parts = [(start + 1, single[start])]
-        for end in range(start + _SHORTEST, min(start + _LONGEST, size) + 1):
-            if rank := ranks.get(letters[start:end]):
-                swapped, capitals = letters[start:end] != plain[start:end], value[start:end] != plain[start:end]
-                parts.append((end, log2(rank) + 1 + 2 * swapped + capitals))
-        if found := DATE.match(value, start):
-            parts.append((found.end(), log2(120) if len(found[0]) == 4 else log2(120 * 365)))
-        if start >= repeated_to and (found := REPEAT.match(plain, start)):
-            once, repeated_to = len(found[1]), found.end()
-            parts.append((repeated_to, sum(single[start : start + once]) + log2(len(found[0]) / once)))
-        if walk_ends[start] - start >= 3:
-            parts.append((walk_ends[start], log2(len(WALKS) * 20) + log2(walk_ends[start] - start)))
-        for end, bits in parts:
-            least[end] = min(least[end], least[start] + bits)
+    dates = {}
+    for found in DATE.finditer(value):
+        dates[found.start(), found.end(1)] = YEAR_BITS
+        if found[2]:
+            dates[found.start(), found.end(2)] = DATE_BITS
+    units = range(1, MAX_UNIT + 1)
+    copies = {unit: [inf] * unit for unit in units}  # least bits up to each of the last ends, by end modulo unit
+    least, spelled, low = [0.0], [0.0], 0
+    for end in range(1, len(value) + 1):
+        spelled.append(spelled[-1] + _character_bits(value[end - 1]) + (value[end - 1] != plain[end - 1]))
+        best = least[-1] + spelled[-1] - spelled[-2]
+        for start in range(max(0, end - _PIECE), end - 2):
+            bits = min(WALK_BITS.get(plain[start:end], inf), dates.get((start, end), inf))
+            word = word_bits(letters[start:end])
+            if word is not None:
+                bits = min(bits, word + 2 * (letters[start:end] != plain[start:end]) + (value[start:end] != plain[start:end]))
+            best = min(best, least[start] + bits)
+        for unit in units[: end // 2]:
+            again, first = inf, end - 2 * unit
+            if plain[end - 1] == plain[end - 1 - unit] and plain[end - unit : end] == plain[first : end - unit]:
+                once = spelled[end - unit] - spelled[first] + log2(len(value) // unit)
+                again = min(copies[unit][end % unit], least[first] + once)
+            copies[unit][end % unit] = again
+            best = min(best, again)
+        least.append(best)
+        if best < enough:
+            low = end
+        elif end - low > _REACH:
+            break
     return least[-1]
 
 
-def find_secrets(text: str, ranks: dict[str, int] = _RANKS) -> list[tuple[str, int, int]]:
-    """Spans of kind, start and end, by start and then by kind."""
+def _any_word(letters: str) -> float | None:
+    return 1.0 if letters.isalpha() else None
+
+
+def find_secrets(text: str) -> list[tuple[str, int, int, str | None]]:
+    """Spans of kind, start and end, by start and then by kind.
+
+    Passwords that may prove easy to guess, depending on which words are common,
+    come with their value.
+    """
     lowered, found = text.lower(), []
     named = any(name in lowered for name in NAMES)
     for kind, (pattern, group, least) in KNOWN.items():
         if named or kind != "assign":
-            found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
+            found += [(kind, *m.span(), None) for m in pattern.finditer(text) if len(m[group]) >= least]
     if named:
-        taken = [(start, end) for _, start, end in found]
+        taken = deque(sorted((start, end) for _, start, end, _ in found))
         for match in CONTEXT.finditer(text):
             start, end = match.span(match.lastindex)
-            known = any(a < end and start < b for a, b in taken)
-            if not known and guess_bits(text[start:end], ranks) >= MIN_BITS:
-                found.append((PASSWORD, start, end))
+            value = text[start:end]
+            while taken and taken[0][1] <= start:
+                taken.popleft()
+            known = any(start < b for _, b in takewhile(lambda span: span[0] < end, taken))
+            if known or REFERENCE.fullmatch(value) or guess_bits(value, enough=MIN_BITS) < MIN_BITS:
+                continue
+            open_case = guess_bits(value, _any_word, MIN_BITS) < MIN_BITS
+            found.append((PASSWORD, start, end, value if open_case else None))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-SPAN = StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType())
+SPAN = StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()).add("value", StringType())
+
+
+@F.arrow_udf(ArrayType(SPAN))
+def _spans(texts: pa.Array) -> pa.Array:
+    found = [[dict(zip(SPAN.names, span)) for span in find_secrets(text.as_py() or "")] for text in texts]
+    kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
+    return pa.array(found, pa.list_(kind))
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _possible_words(values: pa.Array) -> pa.Array:
+    """Whatever could be a word in each value."""
+    found = []
+    for value in values:
+        letters = value.as_py().translate(LOWER).translate(LOOKALIKES)
+        pieces = {letters[start : start + size] for size in WORD_SIZES for start in range(len(letters) - size + 1)}
+        found.append([piece for piece in pieces if piece.isalpha()])
+    return pa.array(found, pa.list_(pa.string()))
+
+
+@F.arrow_udf(BooleanType())
+def _easily_guessed(values: pa.Array, words: pa.Array) -> pa.Array:
+    """Whether few guesses find each value, given the words in it and their bits."""
+    found = []
+    for value, known in zip(values, words):
+        bits = {word["word"]: word["bits"] for word in known.as_py()}
+        both = {word: min(bits.get(word, inf), COMMON_BITS.get(word, inf)) for word in {*bits, *COMMON_BITS}}
+        found.append(guess_bits(value.as_py(), both.get, MIN_BITS) < MIN_BITS)
+    return pa.array(found, pa.bool_())
 
 
 def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,32 +206,32 @@ def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["word", "texts"])
 
 
-def common_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The words that most texts hold, likeliest first.
+def common_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Words and the number of texts that hold them.
 
     What stands where a credential is named does not count, so that no password
     becomes a word by being copied.
     """
     held = docs.select(text).mapInArrow(_held_words, "word string, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
-    found = held.where(F.col("texts") >= MIN_TEXTS).orderBy(F.desc("texts"), "word").limit(MAX_WORDS)
-    return found.toArrow().column("word").to_pylist()
+    return held.where(F.col("texts") >= MIN_TEXTS)
 
 
-def secrets(words: Iterable[str] = ()) -> Column:
-    """A function of a text column: the secrets of each text as an array of spans.
+def secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The secrets of every row of ``docs``: its ``id``, and ``found``, an array of kind, start and end.
 
-    ``words`` are easy to guess, likeliest first.
+    Passwords that hinge on their words are few and short beside the texts.  They are
+    judged once each, by the words of all texts, wherever they stand.
     """
-    ranks = SparkSession.active().sparkContext.broadcast(ranked(words))
-
-    @F.arrow_udf(ArrayType(SPAN))
-    def column(texts: pa.Array) -> pa.Array:
-        found = [find_secrets(text.as_py() or "", ranks.value) for text in texts]
-        spans = [dict(zip(("kind", "start", "end"), span)) for row in found for span in row]
-        offsets = [0]
-        for row in found:
-            offsets.append(offsets[-1] + len(row))
-        kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(spans, kind))
-
-    return column
+    row = F.monotonically_increasing_id().alias("row")
+    scanned = stored(docs.select(F.col(id).alias("id"), row, _spans(text).alias("found")), "secrets")
+    open_cases = scanned.select("row", F.explode("found").alias("span")).select("row", "span.start", "span.value").where("value is not null")
+
+    bits = (F.log2(F.lit(float(scanned.count() or 1)) / F.col("texts")) + 1).alias("bits")
+    possible = open_cases.select("value").distinct().select("value", F.explode(_possible_words("value")).alias("word"))
+    words = possible.join(common_words(docs, text), "word").groupBy("value").agg(F.collect_list(F.struct("word", bits)).alias("words"))
+    easy = words.where(_easily_guessed("value", "words")).select("value")
+
+    dropped = open_cases.join(easy, "value").groupBy("row").agg(F.collect_list("start").alias("dropped"))
+    stays = F.filter("found", lambda s: s.value.isNull() | ~F.array_contains(F.coalesce("dropped", F.array().cast("array<bigint>")), s.start))
+    spans = F.transform(stays, lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    return scanned.join(dropped, "row", "left").select("id", spans.alias("found"))
