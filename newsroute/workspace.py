@@ -56,6 +56,12 @@ def leave_mark(spark: SparkSession, path: str) -> None:
     mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the same run has written and no longer needs."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """Names the present content of a file or folder by its files' names, sizes and times."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

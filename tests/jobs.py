@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from newsroute.plans import collection, corpus, history, messages, pages, reports, training
-from newsroute.streaming import hourly
+from newsroute.streaming import hourly, redelivery
 from newsroute.streaming import jobs as streaming
 
-MODULES = [pages, reports, corpus, messages, training, collection, streaming, history, hourly]
+MODULES = [pages, reports, corpus, messages, training, collection, streaming, history, hourly, redelivery]
 
 
 def job(name: str):

@@ -23,6 +23,7 @@ ODD_NAMES = [
     "article_history",
     "coverage_bursts",
     "hourly_topic_counts",
+    "topic_without_redeliveries",
     "flatten_articles",
     "rejected_page_results",
     "ingest_summary_per_page",
