@@ -28,6 +28,8 @@ SEPARATOR = 2
 #: Documents packed together, and the bytes of their texts.  A group wastes at most about one sequence.
 GROUP_DOCUMENTS = 30_000
 GROUP_BYTES = 256 << 20
+#: Token ids that a task gathers before it passes them on.
+BATCH_BYTES = 4 << 20
 
 
 class OpenSequences:
@@ -85,7 +87,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: st
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end = byte_bpe(ranks_file), np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
-            rows, piece, start, ids = [], [], [], []
+            rows, piece, start, ids, held = [], [], [], [], 0
             for row, whole in enumerate(batch.column(1)):
                 tokens = bpe.ids(whole.as_py() or "") + end
                 total = len(tokens) // 4
@@ -94,16 +96,19 @@ def token_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: st
                 piece += range(len(cuts) - 1)
                 start += cuts[:-1]
                 ids += [tokens[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows, pa.int64())),
-                    pa.array(piece, pa.int32()),
-                    pa.array(start, pa.int64()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array(ids, pa.binary()),
-                ],
-                names=["id", "piece", "start", "length", "ids"],
-            )
+                held += len(tokens)
+                if held >= BATCH_BYTES or row == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(rows, pa.int64())),
+                            pa.array(piece, pa.int32()),
+                            pa.array(start, pa.int64()),
+                            pa.array([len(x) // 4 for x in ids], pa.int64()),
+                            pa.array(ids, pa.binary()),
+                        ],
+                        names=["id", "piece", "start", "length", "ids"],
+                    )
+                    rows, piece, start, ids, held = [], [], [], [], 0
 
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
