@@ -29,7 +29,7 @@ from newsroute.streaming.sources import TopicSource, landed_table, open_table_st
 from newsroute.workspace import job_folder, path_exists
 
 TOPIC_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
-DECODED_COLUMNS = ["partition", "offset", "id", "text", "label", "reason"]
+DECODED_SCHEMA = "partition int, offset bigint, id bigint, text string, label double, reason string"
 
 
 def _dictionary(spark: SparkSession, folder: str) -> SectionDictionary:
@@ -42,9 +42,21 @@ def _topic(spark: SparkSession, folder: str) -> TopicSource:
 
 def run_to_end(writer) -> list[dict]:
     """Start a stream with an ``availableNow`` trigger, wait for it, return its progress."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return [p for p in query.recentProgress]
+    return run_all_to_end([writer])
+
+
+def run_all_to_end(writers: list) -> list[dict]:
+    """Like ``run_to_end`` for streams that run side by side; if one fails, the others are stopped."""
+    queries: list[StreamingQuery] = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    return [p for query in queries for p in query.recentProgress]
 
 
 def per_batch_folders(target: str, transform: Callable[[DataFrame], dict[str, DataFrame]]):
@@ -109,35 +121,68 @@ def read_topic_records(spark: SparkSession, folder: str, work: str | None = None
     return spark.read.parquet(f"{work}/records").select(*TOPIC_COLUMNS)
 
 
-def paced_decode(
-    spark: SparkSession, source: TopicSource, max_records: int, target: str, checkpoint: str
-) -> list[dict]:
-    """Decode the topic with at most ``max_records`` records per micro-batch."""
-    records = open_topic(spark, source, max_records=max_records)
-    out = decoded(records)
-    writer = out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return run_to_end(writer.outputMode("append"))
+#: A landed topic is decoded by so many streams side by side.  Shares that have been
+#: landed are read by their number, so a smaller figure needs a new work folder.
+PACED_STREAMS = 8
+
+
+def land_shares(spark: SparkSession, source: TopicSource, target: str, checkpoint: str, max_records: int) -> None:
+    """Copy topic records to ``<target>/batch=<id>/share=<n>``, in files of at most ``max_records`` rows.
+
+    There is a share for each of the ``PACED_STREAMS``.  A replayed batch
+    replaces its earlier files, so every record is landed once.
+    """
+    share = F.pmod(F.xxhash64("partition", "offset"), F.lit(PACED_STREAMS))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = batch.withColumn("share", share).write.mode("overwrite").option("maxRecordsPerFile", max_records)
+        writer.partitionBy("share").parquet(f"{target}/batch={batch_id}")
+
+    records = open_topic(spark, source).select(*TOPIC_COLUMNS)
+    run_to_end(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def paced_decode(spark: SparkSession, source: TopicSource, max_records: int, target: str, checkpoint: str):
+    """A stream writer that decodes the topic with at most ``max_records`` records per micro-batch.
+
+    Each batch goes to ``<target>/batch=<id>`` and replaces what an earlier try left there.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    messages = decoded(open_topic(spark, source, max_records=max_records))
+    return messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def paced_message_decoding(
     spark: SparkSession, folder: str, max_records: int = 500, work: str | None = None
 ) -> DataFrame:
-    """Decode the topic as a rate-bounded stream and return the decoded records.
+    """Decode the topic as rate-bounded streams and return the decoded records.
 
     From Kafka, ``maxOffsetsPerTrigger`` bounds each batch.  From files, the
     records are first landed in files of at most ``max_records`` rows, and
-    the decoder admits one file per batch.
+    each batch admits one file.  A small batch is mostly waiting for its
+    checkpoint, so ``PACED_STREAMS`` streams share the files; at most that many
+    batches are in work at any time.
     """
     work = work or job_folder(spark, "paced_decoding")
     source = _topic(spark, folder)
-    if source.kind != "kafka":
-        land_topic(spark, source, f"{work}/landed", f"{work}/landing_checkpoint", max_records_per_file=max_records)
-        source = TopicSource(kind="parquet", path=f"{work}/landed")
-    progress = paced_decode(spark, source, max_records, f"{work}/decoded", f"{work}/checkpoint")
+    if source.kind == "kafka":
+        shares = [source]
+    else:
+        land_shares(spark, source, f"{work}/landed", f"{work}/landing_checkpoint", max_records)
+        shares = [TopicSource(kind="parquet", path=f"{work}/landed/batch=*/share={n}") for n in range(PACED_STREAMS)]
+    progress = run_all_to_end(
+        [
+            paced_decode(spark, share, max_records, f"{work}/decoded/share={n}", f"{work}/checkpoints/{n}")
+            for n, share in enumerate(shares)
+        ]
+    )
     biggest = max([p["numInputRows"] for p in progress] or [0])
     if biggest > max_records:
         raise RuntimeError(f"a micro-batch read {biggest} records, above the bound of {max_records}")
-    return spark.read.parquet(f"{work}/decoded").select(*DECODED_COLUMNS)
+    return read_batches(spark, f"{work}/decoded", DECODED_SCHEMA)
 
 
 # --- Scoring the topic ------------------------------------------------------------------------

@@ -58,3 +58,24 @@ def test_stream_scoring_equals_batch_scoring_and_restarts_cleanly(spark, sf_dir,
     assert sorted(spark_rows(streamed), key=str) == sorted(spark_rows(expected), key=str)
     rejects = J.read_batches(spark, f"{work}/rejects", J.REJECT_SCHEMA).count()
     assert rejects == decode_messages(spark, sf_dir).where(F.col("reason").isNotNull()).count()
+
+
+def test_paced_decoding_shares_a_backlog_and_restarts_cleanly(spark, tmp_path):
+    # Messages made up for this test.
+    records = spark.range(240).selectExpr(
+        "CAST(id AS STRING) AS k", "concat(id, '|made up ', id, '|3') AS v", "CAST(id % 2 AS INT) AS partition", "id AS offset"
+    )
+    records.selectExpr(
+        "CAST(k AS BINARY) AS key", "CAST(v AS BINARY) AS value", "'t' AS topic", "partition", "offset",
+        "TIMESTAMP'2026-01-01' AS timestamp",
+    ).write.parquet(str(tmp_path / "in" / "topic_records.parquet"))
+    work = str(tmp_path / "paced")
+    for _ in range(2):
+        out = J.paced_message_decoding(spark, str(tmp_path / "in"), max_records=10, work=work)
+        assert sorted((r.offset, r.id, r.text, r.label) for r in out.collect()) == [
+            (i, i, f"made up {i}", 3.0) for i in range(240)
+        ]
+    batches = spark.read.parquet(f"{work}/decoded").groupBy("share", "batch").count().collect()
+    assert max(b["count"] for b in batches) <= 10
+    # no stream is left with most of the batches, which would wait for each other
+    assert max(b.batch for b in batches) + 1 <= len(batches) / 4
