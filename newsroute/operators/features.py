@@ -9,6 +9,8 @@ seed 42), no weighting.  The same stages run at training and scoring time.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 DEFAULT_NUM_FEATURES = 4096
 STOP_WORD_LOCALE = "en_US"
 
+#: Well below the 1 MB that Parquet keeps in the dictionary of a column by default.
+TEXT_BYTES_PER_PARTITION = 400_000
+
 
 def tokenizer(input_col: str = "text", output_col: str = "words") -> Tokenizer:
     return Tokenizer(inputCol=input_col, outputCol=output_col)
@@ -54,3 +59,13 @@ def nonzero_buckets(features: Column) -> Column:
 def distinct_texts(rows: DataFrame) -> DataFrame:
     """Distinct non-null texts; a partial aggregate, so repeats never cross the network twice."""
     return rows.where(F.col("text").isNotNull()).select("text").distinct()
+
+
+def spread_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` in partitions of about ``TEXT_BYTES_PER_PARTITION``, for results that repeat a text on many rows.
+
+    A Parquet file of such a partition holds each text once, in its dictionary.
+    With more text the dictionary overflows, and a text is written again on each row.
+    """
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return texts.repartition(max(math.ceil(total / TEXT_BYTES_PER_PARTITION), 1), "text")

@@ -13,7 +13,14 @@ from newsroute import tables
 from newsroute.operators import classifier as C
 from newsroute.operators import metrics as M
 from newsroute.operators import report as R
-from newsroute.operators.features import distinct_texts, nonzero_buckets, stop_word_remover, term_hasher, tokenizer
+from newsroute.operators.features import (
+    distinct_texts,
+    nonzero_buckets,
+    spread_texts,
+    stop_word_remover,
+    term_hasher,
+    tokenizer,
+)
 from newsroute.operators.split import TEST, TRAIN, hash_bucket, split_by_hash
 from newsroute.plans.corpus import REJECT_NULL_TEXT, read_training_corpus, with_training_reason
 from newsroute.sources.dictionary import SectionDictionary, load_section_codes
@@ -275,7 +282,8 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_term_counts(spark: SparkSession, folder: str, num_features: int = 4096) -> DataFrame:
     """``text, bucket, count``: each distinct text's tokens (stop words kept) in hashed buckets."""
-    hashed = term_hasher("words", "tf", num_features).transform(tokenizer().transform(_texts(spark, folder)))
+    texts = spread_texts(_texts(spark, folder))
+    hashed = term_hasher("words", "tf", num_features).transform(tokenizer().transform(texts))
     return hashed.select("text", F.explode(nonzero_buckets(F.col("tf"))).alias("b")).select(
         "text", F.col("b.bucket").alias("bucket"), F.col("b.count").alias("count")
     )

@@ -76,6 +76,17 @@ def test_hash_term_counts_match_reference_hash(spark, sf_dir):
     assert got == want
 
 
+def test_hashed_long_texts_are_stored_once_each(spark, tmp_path):
+    # 40 texts of 50 long words, made up for this test; 2.6 MB that hardly compress
+    word = F.concat(*[F.sha2(F.concat_ws(" ", "id", "w", F.lit(i)), 512) for i in range(10)])
+    words = spark.range(40).withColumn("w", F.explode(F.sequence(F.lit(1), F.lit(50)))).select("id", word.alias("word"))
+    texts = words.groupBy("id").agg(F.concat_ws(" ", F.collect_list("word")).alias("text"))
+    texts.selectExpr("CAST(id AS STRING) AS id", "text", "'1' AS label").write.parquet(str(tmp_path / "training_rows.parquet"))
+    training.hash_term_counts(spark, str(tmp_path)).write.parquet(str(tmp_path / "counts"))
+    assert spark.read.parquet(str(tmp_path / "counts")).agg(F.sum("count")).first()[0] == 40 * 50
+    assert sum(f.stat().st_size for f in (tmp_path / "counts").glob("*.parquet")) < 6_000_000
+
+
 def test_logistic_predictions_are_argmax_of_linear_scores(spark, sf_dir):
     model, _ = training.saved_model(spark, sf_dir)
     lr = model.stages[-1]
